@@ -60,7 +60,7 @@ def fit_kmeans_many(points: DataFrame, ks: list[int], cols: list[str] = ("x", "y
     {k: (model, centres, cost)}.  ``points`` should be cached by the caller.
     """
     vectors = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(
-        points.select(*cols))
+        points.select(*cols)).cache()
 
     def fit(task):
         k, s = task

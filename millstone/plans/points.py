@@ -80,7 +80,7 @@ def neighbours_in_cluster(spark: SparkSession, folder: str, k: int = 3,
 def cluster_points(spark: SparkSession, folder: str, k: int = 7, max_iter: int = 300,
                    restarts: int = 10, out_dir: str | None = None) -> DataFrame:
     """Best of 10 k-means restarts with 7 centres; one row per centre with its size."""
-    pts = valid_points(spark, folder).select("x", "y").cache()
+    pts = models.sized_cache(valid_points(spark, folder).select("x", "y"))
     model, centres, cost = clustering.fit_kmeans(pts, k, max_iter=max_iter, restarts=restarts)
     path = out_dir or work_dir(spark, "cluster_points")
     model.write().overwrite().save(f"{path}/model")
@@ -114,7 +114,7 @@ def cost_curve(pts: DataFrame, ks: list[int], max_iter: int = 300, restarts: int
 def points_cost_curve(spark: SparkSession, folder: str, ks: list[int] | None = None,
                       restarts: int = 10) -> DataFrame:
     """K-means cost for each k from 1 to 14 on the same points."""
-    pts = valid_points(spark, folder).select("x", "y").cache()
+    pts = models.sized_cache(valid_points(spark, folder).select("x", "y"))
     costs = cost_curve(pts, ks or list(range(1, 15)), restarts=restarts)
     return spark.createDataFrame(sorted(costs.items()), "k int, cost double")
 
@@ -124,7 +124,7 @@ def select_clusters(spark: SparkSession, folder: str, max_k: int = 30, ratio: fl
     """Elbow of the cost curve on a 30% sample, then that k fitted on all points."""
     pts = valid_points(spark, folder).cache()
     u = hash_unit(F.lit("7:"), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
-    sample = pts.where(u < 0.3).select("x", "y").cache()
+    sample = models.sized_cache(pts.where(u < 0.3).select("x", "y"))
     costs = cost_curve(sample, list(range(1, max_k + 1)), restarts=restarts)
     chosen = clustering.elbow(costs, ratio)
     full = cost_curve(pts.select("x", "y"), [chosen], restarts=restarts)[chosen]
