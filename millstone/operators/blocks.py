@@ -30,7 +30,7 @@ def order_by_height(df: DataFrame, path: str, height: str = "height") -> str:
     ranges; rows of one height always land in the same range.
     """
     (df.repartitionByRange(height).sortWithinPartitions(height)
-     .write.mode("overwrite").parquet(path))
+     .write.parquet(path))
     return path
 
 

@@ -48,11 +48,11 @@ def build_word_chain(spark: SparkSession, folder: str, out_dir: str | None = Non
     """
     path = out_dir or work_dir(spark, "word_chain")
     sents = book_sentences(spark, folder)
-    sents.write.mode("overwrite").parquet(f"{path}/sentences")
+    sents.write.parquet(f"{path}/sentences")
     sents = spark.read.parquet(f"{path}/sentences")
-    chains.vocabulary(sents).write.mode("overwrite").parquet(f"{path}/vertices")
+    chains.vocabulary(sents).write.parquet(f"{path}/vertices")
     edges = chains.transition_probabilities(chains.ngram_counts(sents, order=1))
-    edges.write.mode("overwrite").parquet(f"{path}/edges")
+    edges.write.parquet(f"{path}/edges")
     return spark.read.parquet(f"{path}/edges")
 
 

@@ -83,14 +83,14 @@ def cluster_points(spark: SparkSession, folder: str, k: int = 7, max_iter: int =
     pts = models.sized_cache(valid_points(spark, folder).select("x", "y"))
     model, centres, cost = clustering.fit_kmeans(pts, k, max_iter=max_iter, restarts=restarts)
     path = out_dir or work_dir(spark, "cluster_points")
-    model.write().overwrite().save(f"{path}/model")
+    model.write().save(f"{path}/model")
     sizes = clustering.assign_clusters(pts, centres).groupBy("centre").agg(F.count(F.lit(1)).alias("size"))
     table = spark.createDataFrame([(i, c[0], c[1]) for i, c in enumerate(centres)],
                                   "centre int, x double, y double")
     out = (table.join(sizes, "centre", "left")
            .select("centre", "x", "y", F.coalesce("size", F.lit(0)).cast("long").alias("size"),
                    F.lit(float(cost)).alias("cost")))
-    out.write.mode("overwrite").parquet(f"{path}/centres")
+    out.write.parquet(f"{path}/centres")
     return spark.read.parquet(f"{path}/centres")
 
 

@@ -29,7 +29,7 @@ def load_question_pairs(spark: SparkSession, folder: str, out_dir: str | None =
     """Valid pairs unchanged; rejected rows are written to a quarantine with a reason."""
     valid, quarantine = labelled_pairs(spark, folder)
     path = out_dir or work_dir(spark, "question_pairs_quarantine")
-    quarantine.write.mode("overwrite").parquet(path)
+    quarantine.write.parquet(path)
     return valid
 
 
@@ -296,7 +296,7 @@ def match_test_questions(spark: SparkSession, folder: str, vectors: DataFrame |
                       F.when(F.col("distance") < threshold, 1).otherwise(0).alias("flag"))
     path = out_dir or work_dir(spark, "question_matches")
     csv = {"header": True, "multiLine": True, "escape": '"'}
-    (out.write.mode("overwrite").options(**csv)
+    (out.write.options(**csv)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     schema = "test_id long, side int, query string, match string, distance double, flag int"
     return spark.read.schema(schema).options(**csv).csv(path)

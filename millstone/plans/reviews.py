@@ -32,7 +32,7 @@ def clean_reviews(spark: SparkSession, folder: str, out_dir: str | None = None)
     path = out_dir or work_dir(spark, "clean_reviews")
     clean = clean.cache()
     write_delimited(clean.select("score", "tokens"), f"{path}/reviews_tsv", sep="\t", header=False)
-    quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
+    quarantine.write.parquet(f"{path}/quarantine")
     return clean
 
 
@@ -133,7 +133,7 @@ def select_regressor(rows: DataFrame, label: str, features: list[str], key: str,
         winner = "ridge"
     final = REGRESSORS[winner](1000).fit(data.where(F.col("_u") < 0.8))
     test_rmse = evaluator.evaluate(final.transform(data.where(F.col("_u") >= 0.8)))
-    final.write().overwrite().save(f"{out_dir}/model")
+    final.write().save(f"{out_dir}/model")
     spark = rows.sparkSession
     result = spark.createDataFrame(
         [(rmse["lasso"], rmse["linear"], rmse["ridge"], winner, test_rmse)],
@@ -169,7 +169,7 @@ def auto_model(spark: SparkSession, source: str, task: str, cols: list[str], key
         pipe = Pipeline(stages=[VectorAssembler(inputCols=cols[1:], outputCol="features"),
                                 NaiveBayes(smoothing=1.0)])
         model = pipe.fit(data.where(F.col("_u") < 0.8))
-        model.write().overwrite().save(f"{path}/model")
+        model.write().save(f"{path}/model")
         acc = metrics.accuracy(model.transform(data.where(F.col("_u") >= 0.8))).first()["accuracy"]
         out = spark.createDataFrame([(task, "naive_bayes", None, "accuracy", acc)], schema)
     else:
@@ -179,7 +179,7 @@ def auto_model(spark: SparkSession, source: str, task: str, cols: list[str], key
         costs = cost_curve_cols(sample, cols, max_k, restarts)
         k = clustering.elbow(costs)
         model, centres, cost = clustering.fit_kmeans(pts, k, cols=cols, restarts=restarts)
-        model.write().overwrite().save(f"{path}/model")
+        model.write().save(f"{path}/model")
         out = spark.createDataFrame([(task, "kmeans", k, "cost", cost)], schema)
     write_report(out, f"{path}/report")
     return out

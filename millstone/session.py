@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,12 +63,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
     It lies below the cluster's checkpoint folder, so every executor can
     read what another wrote, and a new name is taken per call so reruns
-    never see the output of an earlier run.
+    never see the output of an earlier run.  The folder is not created:
+    writers create it, and refuse to write into an existing path.
     """
     root = _checkpoint_root(spark).rstrip("/")
     if root.startswith("file:"):
         root = root[len("file:"):]
-    path = f"{root}/millstone-work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/millstone-work/{name}-{uuid.uuid4().hex[:12]}"

@@ -3,8 +3,9 @@
 Each line is ``x0 label x1``, space-separated.  The same parsing serves
 batch and stream, so a stream and a batch read of the same files give the
 same rows.  Sinks are written per micro-batch into a folder named by the
-batch id, so a batch replayed after a crash overwrites its own output
-instead of duplicating it: with the checkpoint, output is exactly once.
+batch id and a fresh attempt id; a batch replayed after a crash writes a
+second attempt, and readers keep one attempt per batch.  With the
+checkpoint, output is exactly once and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -73,11 +76,27 @@ def window_counts(valid: DataFrame, length: str = "3 seconds", slide: str = "2 s
                     "rows", "flagged"))
 
 
-def _per_batch_writer(path: str, extra=None):
+def write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows under ``batch_id=<id>/attempt=<fresh id>``."""
+    df.write.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def read_committed(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a per-batch sink, one attempt per batch (the first by name)."""
+    rows = spark.read.parquet(path)
+    first = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _per_batch_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        if extra is not None:
-            extra(batch, batch_id)
+        write_attempt(batch, path, batch_id)
     return write
 
 
@@ -97,8 +116,7 @@ def run_window_counts(spark: SparkSession, source: str, sink: str, checkpoint: s
 
 
 def latest_windows(spark: SparkSession, sink: str) -> DataFrame:
-    from pyspark.sql import Window
-    updates = spark.read.parquet(sink)
+    updates = read_committed(spark, sink)
     w = Window.partitionBy("window_start").orderBy(F.col("batch_id").desc())
     return (updates.withColumn("_r", F.row_number().over(w)).where("_r = 1")
             .select("window_start", "window_end", "rows", "flagged"))
@@ -109,7 +127,7 @@ def fit_stream_model(train: DataFrame, path: str) -> PipelineModel:
     pipe = Pipeline(stages=[VectorAssembler(inputCols=["x0", "x1"], outputCol="features"),
                             LogisticRegression()])
     model = pipe.fit(train)
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return model
 
 
@@ -131,8 +149,8 @@ def start_scoring(spark: SparkSession, source: str, model_path: str, sink: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.cache()
         valid, rejected = parse_lines(batch)
-        score(valid, model).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        write_attempt(score(valid, model), sink, batch_id)
+        write_attempt(rejected, quarantine, batch_id)
         batch.unpersist()
 
     return (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -143,18 +161,20 @@ def start_retraining(spark: SparkSession, source: str, store: str, models_dir: s
                      checkpoint: str, files_per_trigger: int | None = 1) -> StreamingQuery:
     """Store each micro-batch of valid lines, refit on everything stored, save a model version.
 
-    Stored batches and model versions are keyed by batch id, so a replayed
-    batch rewrites the same version.
+    Stored batches and model versions are keyed by batch id: a replayed
+    batch adds a second attempt that readers ignore, and a version already
+    saved is kept.
     """
     lines = watch(spark, source, files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         valid, _ = parse_lines(batch)
-        valid.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
-        seen = spark.read.parquet(store)
-        if seen.select("label").distinct().count() < 2:
+        write_attempt(valid, store, batch_id)
+        seen = read_committed(spark, store)
+        version = f"{models_dir}/v{batch_id:06d}"
+        if path_exists(spark, version) or seen.select("label").distinct().count() < 2:
             return
-        fit_stream_model(seen, f"{models_dir}/v{batch_id:06d}")
+        fit_stream_model(seen, version)
 
     return (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
             .trigger(availableNow=True).start())
