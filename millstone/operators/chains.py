@@ -199,6 +199,21 @@ def random_walks(edges: DataFrame, seeds: DataFrame, seed: int = 42, sentences_:
     return starts.join(texts, "walk").select(F.col("walk").cast("int").alias("walk"), "start", "text")
 
 
+def smooth(edges: DataFrame, vocabulary_size: DataFrame, lam: float = 1.0) -> DataFrame:
+    """Additive smoothing of observed edges: (n + lam) / (total(src) + lam * V).
+
+    Unseen pairs are never materialised (V x V would explode); each source
+    instead carries ``unseen`` = lam / (total + lam * V), the probability of
+    any one successor it was never seen with.
+    """
+    totals = edges.groupBy("src").agg(F.sum("n").alias("_total"))
+    lamc = F.lit(float(lam))
+    denom = F.col("_total") + lamc * F.col("V")
+    return (edges.join(totals, "src").crossJoin(F.broadcast(vocabulary_size))
+            .select("src", "dst", "n", ((F.col("n") + lamc) / denom).alias("smoothed"),
+                    (lamc / denom).alias("unseen")))
+
+
 def smoothed_log_likelihood(pairs: DataFrame, lam: float = 1.0) -> DataFrame:
     """Mean smoothed log-likelihood of each document's transitions under each author.
 

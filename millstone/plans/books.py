@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstone.operators import chains
-from millstone.session import load_table, work_dir
+from millstone.session import checkpoint_root, load_table, work_dir
 
 
 def books(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +88,7 @@ def generate_text(spark: SparkSession, folder: str, seeds: list[str] | None = No
     The edge table is checkpointed first: every step of the walk reads it,
     and a cut lineage keeps those reads from re-deriving the chain.
     """
-    work_dir(spark, "checkpoint-root")
+    checkpoint_root(spark)
     edges = word_chain(spark, folder).checkpoint()
     return chains.random_walks(edges, _seeds(spark, edges, seeds), seed, sentences, max_steps)
 
@@ -99,6 +99,13 @@ def second_order_chain(spark: SparkSession, folder: str) -> DataFrame:
     return chains.transition_probabilities(counts, ["src1", "src2"])
 
 
+def smoothed_transitions(spark: SparkSession, folder: str, lam: float = 1.0) -> DataFrame:
+    """Additively smoothed word-chain probabilities, with the mass left for unseen successors."""
+    sents = book_sentences(spark, folder)
+    vocab = chains.vocabulary(sents).agg(F.count(F.lit(1)).alias("V"))
+    return chains.smooth(chains.ngram_counts(sents, order=1), vocab, lam)
+
+
 def attribute_author(spark: SparkSession, folder: str, lam: float = 1.0) -> DataFrame:
     """Rank authors for each book by the mean smoothed log-likelihood of its word pairs."""
     lines = books(spark, folder)
@@ -208,3 +215,10 @@ sc AS (SELECT book_id, cand AS author, sum(n * ln((c + 1.0) / (t + v.V))) / sum(
 SELECT book_id, author, score,
        CAST(row_number() OVER (PARTITION BY book_id ORDER BY score DESC, author) AS INTEGER) AS rank FROM sc
 """
+
+SMOOTHED_TRANSITIONS_SQL = _PAIRS_SQL + """,
+v AS (SELECT count(DISTINCT w) AS V FROM (SELECT unnest(words) AS w FROM s)),
+t AS (SELECT src, sum(n) AS total FROM c GROUP BY src)
+SELECT c.src, c.dst, c.n, (c.n + 1.0) / (t.total + v.V) AS smoothed, 1.0 / (t.total + v.V) AS unseen
+FROM c JOIN t USING (src), v
+"""

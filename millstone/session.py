@@ -58,6 +58,11 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set up first in local mode if unset."""
+    return _checkpoint_root(spark)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, shared folder for one run of job ``name``.
 

@@ -9,14 +9,14 @@ CASES = [
     (stocks, "stock_trend_holdout"), (stocks, "stock_trend_average"), (stocks, "tick_day_buckets"),
     (stocks, "daily_average_price"), (stocks, "merge_tick_buckets"), (stocks, "tick_range_lookup"),
     (stocks, "export_import_tick_buckets"), (stocks, "replace_tick_buckets"),
-    (stocks, "price_move_transitions"),
+    (stocks, "price_move_transitions"), (stocks, "market_daily_average"),
     (fraud, "fraud_class_balance"), (fraud, "scale_card_features"), (fraud, "card_examples"),
     (fraud, "score_roc_pr"), (fraud, "score_roc_curve"), (fraud, "threshold_confusion"),
     (fraud, "threshold_metrics"),
     (books, "book_word_count"), (books, "book_sentences"), (books, "book_vocabulary"),
     (books, "bigram_counts"), (books, "build_word_chain"), (books, "top_successors"),
     (books, "continuation_tree"), (books, "greedy_sentences"), (books, "second_order_chain"),
-    (books, "attribute_author"),
+    (books, "attribute_author"), (books, "smoothed_transitions"),
     (points, "read_points"), (points, "assign_fixed_centres"), (points, "fixed_centre_cost"),
     (points, "neighbours_in_cluster"),
     (questions, "load_question_pairs"), (questions, "normalize_questions"),
