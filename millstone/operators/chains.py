@@ -245,7 +245,10 @@ def smoothed_log_likelihood(pairs: DataFrame, lam: float = 1.0) -> DataFrame:
                   .groupBy("doc", "author")
                   .agg(F.sum(F.col("t_b") * (F.log(F.col("_t") + lamc * F.col("V"))
                                              - F.log(lamc * F.col("V")))).alias("_states")))
-    grid = docs.crossJoin(F.broadcast(authors)).crossJoin(F.broadcast(V))
+    # every (document, author) pair gets a score, so the grid is the output
+    # itself; the author list is broadcast only once counted small
+    small = authors.count() <= 100_000
+    grid = docs.crossJoin(F.broadcast(authors) if small else authors).crossJoin(F.broadcast(V))
     scored = (grid.join(pair_part, ["doc", "author"], "left").join(state_part, ["doc", "author"], "left")
               .select("doc", "author",
                       ((F.col("N_b") * (F.log(lamc) - F.log(lamc * F.col("V")))

@@ -118,10 +118,15 @@ def question_tfidf_augmented(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_word_vectors(docs: DataFrame, size: int = DIM, window: int = 20, min_count: int = 1,
-                     seed: int = 42, words: str = "words") -> DataFrame:
-    """Word2Vec embeddings of a corpus of word arrays, as (word, vector array)."""
+                     seed: int = 42, words: str = "words", partitions: int = 8) -> DataFrame:
+    """Word2Vec embeddings of a corpus of word arrays, as (word, vector array).
+
+    Training is spread over ``partitions`` tasks (Word2Vec's own default is
+    one task for the whole corpus); a fixed number keeps results
+    reproducible whatever the cluster size.
+    """
     model = Word2Vec(vectorSize=size, windowSize=window, minCount=min_count, seed=seed,
-                     inputCol=words, outputCol="_vec").fit(docs.select(words))
+                     numPartitions=partitions, inputCol=words, outputCol="_vec").fit(docs.select(words))
     from pyspark.ml.functions import vector_to_array
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
