@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millstone.functions.hashing import hash_unit
 from millstone.functions.text import normalize_text
-from millstone.operators import metrics, models, neighbours, pairs
+from millstone.operators import models, neighbours, pairs
 from millstone.session import load_table, work_dir
 
 DIM = 3
