@@ -70,3 +70,32 @@ def test_plans_have_no_python_evaluation_or_cartesian(spark, sf_tiny):
                questions.pair_weight_gap(spark, sf_tiny), points.fixed_centre_cost(spark, sf_tiny)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_block_files_hold_contiguous_sorted_height_ranges(spark, sf_small):
+    import glob
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from millstone.plans import ledger
+    out = tempfile.mkdtemp(prefix="millstone-blocks-") + "/ordered"
+    back = ledger.order_blocks(spark, sf_small, out_dir=out)
+    ranges = []
+    for f in sorted(glob.glob(f"{out}/*.parquet")):
+        heights = pq.read_table(f, columns=["height"]).column("height").to_pylist()
+        if heights:
+            assert heights == sorted(heights)
+            ranges.append((heights[0], heights[-1]))
+    ranges.sort()
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert _rows(back) == _rows(ledger.group_block_transactions(spark, sf_small))
+
+
+def test_replace_and_delete_is_repeatable(spark, sf_tiny):
+    table = stocks.tick_day_buckets(spark, sf_tiny)
+    inserts = stocks.day_buckets(spark, sf_tiny, line_parity=1, permno=10001)
+    once = ticks.apply_changes(table, inserts, ["permno", "date"], F.size("ticks") < 2)
+    twice = ticks.apply_changes(once, inserts, ["permno", "date"], F.size("ticks") < 2)
+    assert _rows(once) == _rows(twice)
+    assert all(len(r.ticks) >= 2 for r in once.collect())
