@@ -99,3 +99,13 @@ def test_replace_and_delete_is_repeatable(spark, sf_tiny):
     twice = ticks.apply_changes(once, inserts, ["permno", "date"], F.size("ticks") < 2)
     assert _rows(once) == _rows(twice)
     assert all(len(r.ticks) >= 2 for r in once.collect())
+
+
+def test_grouped_price_averages_cover_every_tick(spark, sf_tiny):
+    buckets = stocks.tick_day_buckets(spark, sf_tiny).cache()
+    total = buckets.select(F.sum(F.size("ticks"))).first()[0]
+    for by in (["date"], ["permno"], ["permno", "date"]):
+        agg = ticks.average_price(buckets, by)
+        assert agg.select(F.sum("n_ticks")).first()[0] == total
+    per_stock = {r.permno: r.stocks for r in ticks.average_price(buckets, ["permno"]).collect()}
+    assert set(per_stock.values()) == {1}
