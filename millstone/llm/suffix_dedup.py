@@ -73,7 +73,7 @@ def remove_repeated_bytes(spark: SparkSession, docs: DataFrame, window: int = WI
     def compare(*slices):
         return repeated_by_columns(*slices, window)
 
-    rows = with_repeats(spark, docs, byte_units, compare, window, min(GRAM, window))
+    rows = with_repeats(spark, docs, byte_units, compare, window, min(GRAM, window), [])
     schema = T.StructType([rows.schema["doc_id"]] + [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
                           + [T.StructField("kept", T.BinaryType())])
 
