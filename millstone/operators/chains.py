@@ -124,6 +124,11 @@ def continuation_tree(edges: DataFrame, seeds: DataFrame, widths: tuple[int, int
         "seed", "rank1", "word1", "rank2", "word2", (F.col("_p1") * F.col("_p2")).alias("probability"))
 
 
+def _unlimited_walks(spark: SparkSession) -> None:
+    """Walks end after a set number of steps, so they need no limit on visited rows."""
+    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
+
+
 def _view(df: DataFrame, stem: str) -> str:
     name = f"_{stem}_{uuid.uuid4().hex[:10]}"
     df.createOrReplaceTempView(name)
@@ -137,6 +142,7 @@ def greedy_walks(edges: DataFrame, seeds: DataFrame, max_steps: int = 20) -> Dat
     walkers to the rank-1 successor table, all inside one Spark plan.
     """
     spark = edges.sparkSession
+    _unlimited_walks(spark)
     # each recursion level re-reads the successor table: materialise it once
     best = _view(top_successors(edges, 1).select("src", "dst").cache(), "best")
     seed_view = _view(seeds, "seeds")
@@ -179,6 +185,7 @@ def random_walks(edges: DataFrame, seeds: DataFrame, seed: int = 42, sentences_:
     not depend on partitioning or on retries.
     """
     spark = edges.sparkSession
+    _unlimited_walks(spark)
     # each recursion level re-reads the ranges: materialise them once
     ranges = _view(sampling_ranges(edges).cache(), "ranges")
     seed_view = _view(seeds, "seeds")
@@ -245,10 +252,8 @@ def smoothed_log_likelihood(pairs: DataFrame, lam: float = 1.0) -> DataFrame:
                   .groupBy("doc", "author")
                   .agg(F.sum(F.col("t_b") * (F.log(F.col("_t") + lamc * F.col("V"))
                                              - F.log(lamc * F.col("V")))).alias("_states")))
-    # every (document, author) pair gets a score, so the grid is the output
-    # itself; the author list is broadcast only once counted small
-    small = authors.count() <= 100_000
-    grid = docs.crossJoin(F.broadcast(authors) if small else authors).crossJoin(F.broadcast(V))
+    # every (document, author) pair gets a score, so the grid is the output itself
+    grid = docs.crossJoin(authors).crossJoin(F.broadcast(V))
     scored = (grid.join(pair_part, ["doc", "author"], "left").join(state_part, ["doc", "author"], "left")
               .select("doc", "author",
                       ((F.col("N_b") * (F.log(lamc) - F.log(lamc * F.col("V")))

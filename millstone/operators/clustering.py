@@ -8,12 +8,14 @@ shuffle, whole-stage codegen throughout.
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.mllib.clustering import KMeansModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstone.operators.models import run_parallel
+#: Points that first centres are drawn from.
+SEED_POINTS = 10_000
 
 
 def _distances(cols: list[str], centres: list[tuple]) -> Column:
@@ -42,54 +44,90 @@ def cluster_cost(points: DataFrame, centres: list[tuple], cols: list[str] = ("x"
                       F.sum(dist * dist).alias("squared_cost"))
 
 
-def costs_of(points: DataFrame, centre_sets: list[list[tuple]], cols: list[str] = ("x", "y")) -> list[float]:
-    """Unsquared cost of several centre sets in one pass over the points."""
-    aggs = [F.sum(nearest(list(cols), cs)[1]).alias(f"c{i}") for i, cs in enumerate(centre_sets)]
-    row = points.agg(*aggs).first()
-    return [row[f"c{i}"] or 0.0 for i in range(len(centre_sets))]
-
-
-def fit_kmeans_many(points: DataFrame, ks: list[int], cols: list[str] = ("x", "y"),
-                    max_iter: int = 300, restarts: int = 10, init: str = "k-means||",
-                    seed: int = 1, parallelism: int = 8) -> dict:
-    """Best of ``restarts`` k-means fits for each k, judged by the unsquared cost.
-
-    All (k, restart) fits are independent, so they are submitted together
-    from a thread pool and Spark runs them side by side; the costs of all
-    fitted centre sets are then evaluated in one pass per k.  Returns
-    {k: (model, centres, cost)}.  ``points`` should be cached by the caller.
+def first_centres(pool: np.ndarray, k: int, init: str, rng: np.random.Generator) -> np.ndarray:
+    """k distinct points to start from: at random, or each far from those before (k-means++)."""
+    if init == "random" or k >= len(pool):
+        return pool[rng.permutation(len(pool))[:k]]
+    chosen = [pool[rng.integers(len(pool))]]
+    far = ((pool - chosen[0]) ** 2).sum(1)
+    while len(chosen) < k:
+        chosen.append(pool[rng.choice(len(pool), p=far / far.sum())])
+        far = np.minimum(far, ((pool - chosen[-1]) ** 2).sum(1))
+    return np.array(chosen)
+
+
+def _totals(points: DataFrame, centres: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """Per fit and centre, in one pass: number of points, summed distance, summed coordinates."""
+    dims = len(points.columns)
+    names = ["n", "far"] + [f"s{i}" for i in range(dims)]
+
+    def add_up(batches):
+        totals = {f: np.zeros((len(c), 2 + dims)) for f, c in centres.items()}
+        for batch in batches:
+            rows = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            for f, c in centres.items():
+                step = max(1, 1_000_000 // len(c))  # bounds the table of distances
+                for at in range(0, len(rows), step):
+                    part = rows[at:at + step]
+                    squared = sum((part[:, i, None] - c[None, :, i]) ** 2 for i in range(dims))
+                    near = squared.argmin(1)
+                    far = np.sqrt(squared[np.arange(len(part)), near])
+                    for j, w in enumerate([None, far, *part.T]):
+                        totals[f][:, j] += np.bincount(near, w, len(c))
+        fit = np.repeat(list(totals), [len(t) for t in totals.values()])
+        centre = np.concatenate([np.arange(len(t)) for t in totals.values()])
+        table = np.concatenate(list(totals.values()))
+        yield pa.RecordBatch.from_arrays([pa.array(fit), pa.array(centre)] + [pa.array(c) for c in table.T.copy()],
+                                         names=["fit", "centre", *names])
+
+    schema = "fit long, centre long, " + ", ".join(f"{n} double" for n in names)
+    summed = points.mapInArrow(add_up, schema).groupBy("fit", "centre").agg(*[F.sum(n).alias(n) for n in names])
+    out = {f: np.zeros((len(c), 2 + dims)) for f, c in centres.items()}
+    for r in summed.collect():  # one row per centre
+        out[r.fit][r.centre] = r[2:]
+    return out
+
+
+def fit_kmeans_many(points: DataFrame, ks: list[int], cols: list[str] = ("x", "y"), max_iter: int = 300,
+                    restarts: int = 10, init: str = "k-means++", seed: int = 1) -> dict[int, tuple[list[tuple], float]]:
+    """Best of ``restarts`` k-means fits for each k, judged by the unsquared cost: {k: (centres, cost)}.
+
+    All fits for all k advance together: an iteration is one pass over the
+    points.  A fit ends when its centres rest.  First centres come from
+    SEED_POINTS distinct points (ten per centre, if that is more); fewer
+    distinct points than k give fewer centres.
     """
-    vectors = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(
-        points.select(*cols)).cache()
-
-    def fit(task):
-        k, s = task
-        return KMeans(k=k, maxIter=max_iter, initMode=init, seed=s,
-                      featuresCol="_features").fit(vectors)
-
-    tasks = [(k, seed + r) for k in ks for r in range(restarts)]
-    fitted = run_parallel(fit, tasks, parallelism)
-    best = {}
-    for k in ks:
-        idx = [i for i, t in enumerate(tasks) if t[0] == k]
-        sets = [[tuple(float(v) for v in c) for c in fitted[i].clusterCenters()] for i in idx]
-        costs = costs_of(points, sets, list(cols))
-        j = min(range(len(idx)), key=lambda n: (costs[n], n))
-        best[k] = (fitted[idx[j]], sets[j], costs[j])
-    return best
-
-
-def fit_kmeans(points: DataFrame, k: int, cols: list[str] = ("x", "y"), max_iter: int = 300,
-               restarts: int = 10, init: str = "k-means||", seed: int = 1,
-               parallelism: int = 8):
-    """Best of ``restarts`` k-means fits; returns (model, centres, cost)."""
-    return fit_kmeans_many(points, [k], cols, max_iter, restarts, init, seed, parallelism)[k]
-
-
-def mean_centre(points: DataFrame, cols: list[str] = ("x", "y")) -> list[tuple]:
-    """The single k = 1 centre: the mean point."""
-    row = points.agg(*[F.avg(c).alias(c) for c in cols]).first()
-    return [tuple(float(row[c]) for c in cols)]
+    points = points.select(*[F.col(c).cast("double") for c in cols]).cache()
+    pool = points.distinct().orderBy(F.xxhash64(*cols), *cols).limit(max(SEED_POINTS, 10 * max(ks)))
+    pool = np.array([tuple(r) for r in pool.collect()], float).reshape(-1, len(cols))
+    if not len(pool):
+        points.unpersist()
+        return {k: ([], 0.0) for k in ks}
+    tasks = [(k, r) for k in ks for r in range(restarts)]
+    centres = {i: first_centres(pool, k, init, np.random.default_rng([seed, k, r])) for i, (k, r) in enumerate(tasks)}
+    moving = set(centres)
+    for _ in range(max_iter):
+        for f, total in _totals(points, {f: centres[f] for f in moving}).items():
+            new = np.where(total[:, :1] > 0, total[:, 2:] / np.maximum(total[:, :1], 1), centres[f])
+            if np.allclose(new, centres[f], rtol=1e-9, atol=0):
+                moving.discard(f)
+            centres[f] = new
+        if not moving:
+            break
+    costs = {f: t[:, 1].sum() for f, t in _totals(points, centres).items()}
+    points.unpersist()
+    best = {k: min((f for f, t in enumerate(tasks) if t[0] == k), key=lambda f: (costs[f], f)) for k in ks}
+    return {k: ([tuple(map(float, c)) for c in centres[f]], float(costs[f])) for k, f in best.items()}
+
+
+def fit_kmeans(points: DataFrame, k: int, cols: list[str] = ("x", "y"), **settings) -> tuple[list[tuple], float]:
+    """Best of several k-means fits: (centres, cost).  Settings as for ``fit_kmeans_many``."""
+    return fit_kmeans_many(points, [k], cols, **settings)[k]
+
+
+def save_centres(spark: SparkSession, centres: list[tuple], path: str) -> None:
+    """Save as a model that ``pyspark.mllib.clustering.KMeansModel.load`` reads."""
+    KMeansModel([list(c) for c in centres]).save(spark.sparkContext, path)
 
 
 def elbow(costs: dict[int, float], ratio: float = 0.05) -> int:

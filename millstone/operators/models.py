@@ -54,22 +54,6 @@ def mlp(layers: list[int], max_iter: int = 1000, block: int = 128, seed: int = 1
                                           seed=seed, **kw)
 
 
-def sized_cache(df: DataFrame, rows_per_partition: int = 500_000) -> DataFrame:
-    """Cache ``df`` for repeated passes with partitions sized to its row count.
-
-    Iterative learners run one job per iteration; partitions far smaller
-    than the per-task overhead only add scheduling time, while large
-    inputs still get one partition per ``rows_per_partition`` rows.
-    """
-    n = df.count()
-    parts = max(1, -(-n // rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    shaped = df.coalesce(parts) if parts < current else df.repartition(parts) if parts > current else df
-    shaped = shaped.cache()
-    shaped.count()
-    return shaped
-
-
 def run_parallel(fn, tasks: list, parallelism: int = 4) -> list:
     """Apply ``fn`` to each task from a small thread pool, keeping task order.
 

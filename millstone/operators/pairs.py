@@ -108,9 +108,9 @@ def dot(a: Column, b: Column) -> Column:
 
 
 def cosine_distance(a: Column, b: Column) -> Column:
-    """1 - cos(a, b); 1.0 when either vector is zero."""
+    """1 - cos(a, b), never below 0; 1.0 when either vector is zero."""
     na, nb = F.sqrt(dot(a, a)), F.sqrt(dot(b, b))
-    return F.when((na == 0) | (nb == 0), F.lit(1.0)).otherwise(1.0 - dot(a, b) / (na * nb))
+    return F.when((na == 0) | (nb == 0), F.lit(1.0)).otherwise(F.greatest(1.0 - dot(a, b) / (na * nb), F.lit(0.0)))
 
 
 def sq_euclidean(a: Column, b: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,10 +66,11 @@ def hashed_counts(docs: DataFrame, key: str = "review_id", tokens: str = "tokens
                   buckets: int = 1 << 20) -> DataFrame:
     """Term counts folded into hashed buckets (Murmur3 x86 32-bit, seed 42).
 
-    Spark's ``hash`` is exactly that function over the UTF-8 bytes, the
-    same one ``HashingTF`` uses.
+    ``HashingTF`` hashes that way; the column function ``hash`` does not,
+    unless a term's length is a multiple of four bytes.
     """
-    terms = F.filter(F.split(F.col(tokens), " "), lambda t: t != "")
-    return (docs.select(key, F.explode(terms).alias("_t"))
-            .select(key, F.pmod(F.hash("_t"), F.lit(buckets)).cast("int").alias("bucket"))
-            .groupBy(key, "bucket").agg(F.count(F.lit(1)).alias("n")))
+    terms = docs.select(key, F.filter(F.split(F.col(tokens), " "), lambda t: t != "").alias("_terms"))
+    counted = HashingTF(numFeatures=buckets, inputCol="_terms", outputCol="_tf").transform(terms)
+    tf = F.unwrap_udt("_tf")
+    return (counted.select(key, F.explode(F.arrays_zip(tf["indices"].alias("bucket"), tf["values"].alias("n"))).alias("_c"))
+            .select(key, "_c.bucket", F.col("_c.n").cast("long").alias("n")))

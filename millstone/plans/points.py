@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstone.functions.hashing import hash_unit
-from millstone.operators import clustering, metrics, models, neighbours
-from millstone.session import load_table, work_dir
+from millstone.operators import clustering, metrics, neighbours
+from millstone.session import checkpoint_root, load_table, work_dir
 from millstone.sources.points import read_points as parse_points
 
 
@@ -60,6 +60,7 @@ def neighbours_in_cluster(spark: SparkSession, folder: str, k: int = 3,
     if not box["n"]:
         return spark.createDataFrame([], "file_name string, line_no bigint, rank int, nb_file_name string, "
                                          "nb_line_no bigint, distance double")
+    checkpoint_root(spark)  # the grid levels are checkpointed
     span = max(box["x1"] - box["x0"], box["y1"] - box["y0"], 1.0)
     h0 = neighbours.first_cell_size(box["n"], span * span, 2)
     queries = labelled.select("file_name", "line_no", "centre", F.col("x").alias("qx"), F.col("y").alias("qy"))
@@ -80,10 +81,10 @@ def neighbours_in_cluster(spark: SparkSession, folder: str, k: int = 3,
 def cluster_points(spark: SparkSession, folder: str, k: int = 7, max_iter: int = 300,
                    restarts: int = 10, out_dir: str | None = None) -> DataFrame:
     """Best of 10 k-means restarts with 7 centres; one row per centre with its size."""
-    pts = models.sized_cache(valid_points(spark, folder).select("x", "y"))
-    model, centres, cost = clustering.fit_kmeans(pts, k, max_iter=max_iter, restarts=restarts)
+    pts = valid_points(spark, folder).select("x", "y").cache()
+    centres, cost = clustering.fit_kmeans(pts, k, max_iter=max_iter, restarts=restarts)
     path = out_dir or work_dir(spark, "cluster_points")
-    model.write().save(f"{path}/model")
+    clustering.save_centres(spark, centres, f"{path}/model")
     sizes = clustering.assign_clusters(pts, centres).groupBy("centre").agg(F.count(F.lit(1)).alias("size"))
     table = spark.createDataFrame([(i, c[0], c[1]) for i, c in enumerate(centres)],
                                   "centre int, x double, y double")
@@ -94,40 +95,22 @@ def cluster_points(spark: SparkSession, folder: str, k: int = 7, max_iter: int =
     return spark.read.parquet(f"{path}/centres")
 
 
-def cost_curve(pts: DataFrame, ks: list[int], max_iter: int = 300, restarts: int = 10,
-               init: str = "random") -> dict[int, float]:
-    """Unsquared k-means cost per k; k = 1 uses the exact mean point.
-
-    Restarts start from random points: with ten of them the best cost is
-    as good as scalable k-means++ seeding, at a fraction of the set-up jobs.
-    """
-    costs = {}
-    if 1 in ks:
-        costs[1] = clustering.costs_of(pts, [clustering.mean_centre(pts)])[0]
-    rest = [k for k in ks if k != 1]
-    if rest:
-        fits = clustering.fit_kmeans_many(pts, rest, max_iter=max_iter, restarts=restarts, init=init)
-        costs.update({k: fit[2] for k, fit in fits.items()})
-    return costs
-
-
 def points_cost_curve(spark: SparkSession, folder: str, ks: list[int] | None = None,
                       restarts: int = 10) -> DataFrame:
     """K-means cost for each k from 1 to 14 on the same points."""
-    pts = models.sized_cache(valid_points(spark, folder).select("x", "y"))
-    costs = cost_curve(pts, ks or list(range(1, 15)), restarts=restarts)
-    return spark.createDataFrame(sorted(costs.items()), "k int, cost double")
+    fits = clustering.fit_kmeans_many(valid_points(spark, folder), ks or list(range(1, 15)), restarts=restarts)
+    return spark.createDataFrame([(k, cost) for k, (_, cost) in sorted(fits.items())], "k int, cost double")
 
 
 def select_clusters(spark: SparkSession, folder: str, max_k: int = 30, ratio: float = 0.05,
                     restarts: int = 10) -> DataFrame:
     """Elbow of the cost curve on a 30% sample, then that k fitted on all points."""
-    pts = valid_points(spark, folder).cache()
+    pts = valid_points(spark, folder)
     u = hash_unit(F.lit("7:"), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
-    sample = models.sized_cache(pts.where(u < 0.3).select("x", "y"))
-    costs = cost_curve(sample, list(range(1, max_k + 1)), restarts=restarts)
+    fits = clustering.fit_kmeans_many(pts.where(u < 0.3), list(range(1, max_k + 1)), restarts=restarts)
+    costs = {k: cost for k, (_, cost) in fits.items()}
     chosen = clustering.elbow(costs, ratio)
-    full = cost_curve(pts.select("x", "y"), [chosen], restarts=restarts)[chosen]
+    _, full = clustering.fit_kmeans(pts, chosen, restarts=restarts)
     rows = [(k, c, k == chosen, full if k == chosen else None) for k, c in sorted(costs.items())]
     return spark.createDataFrame(rows, "k int, sample_cost double, chosen boolean, full_cost double")
 
@@ -142,7 +125,7 @@ def cluster_then_classify(spark: SparkSession, folder: str, k: int = 7, restarts
     pts = valid_points(spark, folder).cache()
     u = hash_unit(F.lit("42:"), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
     train, test = pts.where(u < 0.8), pts.where(u >= 0.8)
-    _, centres, _ = clustering.fit_kmeans(train.select("x", "y").cache(), k, restarts=restarts)
+    centres, _ = clustering.fit_kmeans(train, k, restarts=restarts)
     labelled = lambda df: clustering.assign_clusters(df, centres).withColumn(
         "label", F.col("centre").cast("double"))
     pipe = Pipeline(stages=[VectorAssembler(inputCols=["x", "y"], outputCol="features"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from millstone.functions.hashing import hash_unit
 from millstone.functions.text import normalize_text
 from millstone.operators import models, neighbours, pairs
-from millstone.session import load_table, work_dir
+from millstone.session import checkpoint_root, load_table, work_dir
 
 DIM = 3
 
@@ -199,7 +199,7 @@ def duplicate_pair_classifier(spark: SparkSession, folder: str, vectors: DataFra
     on hash_unit('1234:<id>') (test share 0.3).
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
     sets = sets or FEATURE_SETS
     feats = pair_features(spark, folder, vectors).withColumn(
         "_test", hash_unit(F.lit("1234:"), F.col("id").cast("string")) >= 0.7).cache()
@@ -215,8 +215,12 @@ def duplicate_pair_classifier(spark: SparkSession, folder: str, vectors: DataFra
         cols = sets[set_name]
         first = F.col(cols[0])
         data = feats.where(~F.isnan(first) & (first >= 0)).withColumn("label", F.col("label").cast("double"))
-        pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"),
-                                make(model_name, len(cols))])
+        # Features differ in size by orders of magnitude, which gradient methods can't take.
+        scaled = model_name in ("logistic", "neural_net")
+        stages = [VectorAssembler(inputCols=cols, outputCol="_raw" if scaled else "features")]
+        if scaled:
+            stages.append(StandardScaler(inputCol="_raw", outputCol="features", withMean=False))
+        pipe = Pipeline(stages=[*stages, make(model_name, len(cols))])
         model = pipe.fit(data.where(~F.col("_test")))
         return model.transform(data.where("_test")).select(
             F.lit(set_name).alias("feature_set"), F.lit(model_name).alias("model"),
@@ -256,6 +260,7 @@ def nearest_texts(spark: SparkSession, folder: str, vectors: DataFrame, k: int)
     qvec = pairs.embed(queries, vectors, ["test_id", "side"], dim=DIM).select("test_id", "side", F.col("mean_vec").alias("qv"))
     queries = queries.select("test_id", "side", F.col("text").alias("query")).join(qvec, ["test_id", "side"])
 
+    checkpoint_root(spark)  # the grid levels are checkpointed
     zero = lambda v: pairs.dot(v, v) == 0
     idx_nz = neighbours.limit_per_site(index.where(~zero(F.col("iv"))), ["iv"], ["match"], k)
     idx_nz = idx_nz.select("match", "iv", *[(F.col("iv")[i] / F.sqrt(pairs.dot(F.col("iv"), F.col("iv")))).alias(f"i{i}")

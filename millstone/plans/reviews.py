@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +80,8 @@ def classify_reviews(spark: SparkSession, folder: str, min_doc_freq: int = 50,
         F.when(hash_unit(F.lit("42:"), F.col("review_id").cast("string")) < 0.7, "train")
         .otherwise("test").alias("split")).withColumn("label", F.col("label").cast("double"))
     pipe = Pipeline(stages=[
-        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=1 << 22, minDF=1.0),
+        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=(1 << 31) - 1,
+                        minDF=float(min_doc_freq)),  # rarer terms would weigh 0
         IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq),
         NaiveBayes(smoothing=1.0, modelType="multinomial")])
     model = pipe.fit(docs.where(F.col("split") == "train"))
@@ -165,34 +166,26 @@ def auto_model(spark: SparkSession, source: str, task: str, cols: list[str], key
         out = spark.createDataFrame([(task, res["model"], None, "rmse", res["test_rmse"])], schema)
     elif task == "classification":
         u = hash_unit(F.lit("42:"), F.col(key).cast("string"))
-        data = rows.withColumn("label", F.col(cols[0])).withColumn("_u", u)
-        pipe = Pipeline(stages=[VectorAssembler(inputCols=cols[1:], outputCol="features"),
+        data = rows.withColumn("_u", u)
+        # Any number can be a label; one that only occurs in the test rows counts as missed.
+        pipe = Pipeline(stages=[StringIndexer(inputCol=cols[0], outputCol="label", handleInvalid="keep"),
+                                VectorAssembler(inputCols=cols[1:], outputCol="features"),
                                 NaiveBayes(smoothing=1.0)])
         model = pipe.fit(data.where(F.col("_u") < 0.8))
         model.write().save(f"{path}/model")
         acc = metrics.accuracy(model.transform(data.where(F.col("_u") >= 0.8))).first()["accuracy"]
         out = spark.createDataFrame([(task, "naive_bayes", None, "accuracy", acc)], schema)
     else:
-        pts = rows.select(*cols).cache()
         u = hash_unit(F.lit("7:sample:"), F.col(key).cast("string"))
-        sample = rows.where(u < 0.3).select(*cols).cache()
-        costs = cost_curve_cols(sample, cols, max_k, restarts)
-        k = clustering.elbow(costs)
-        model, centres, cost = clustering.fit_kmeans(pts, k, cols=cols, restarts=restarts)
-        model.write().save(f"{path}/model")
+        fits = clustering.fit_kmeans_many(rows.where(u < 0.3), list(range(1, max_k + 1)), cols, restarts=restarts)
+        k = clustering.elbow({k: c for k, (_, c) in fits.items()})
+        centres, cost = clustering.fit_kmeans(rows, k, cols, restarts=restarts)
+        clustering.save_centres(spark, centres, f"{path}/model")
         out = spark.createDataFrame([(task, "kmeans", k, "cost", cost)], schema)
     write_report(out, f"{path}/report")
     return out
 
 
-def cost_curve_cols(pts: DataFrame, cols: list[str], max_k: int, restarts: int) -> dict:
-    costs = {1: clustering.costs_of(pts, [clustering.mean_centre(pts, cols)], cols)[0]}
-    fits = clustering.fit_kmeans_many(pts, list(range(2, max_k + 1)), cols=cols, restarts=restarts,
-                                      init="random")
-    costs.update({k: f[2] for k, f in fits.items()})
-    return costs
-
-
 # ------------------------------------------------------------ reference SQL
 
 def _clean_sql() -> str:
