@@ -261,3 +261,23 @@ def smoothed_log_likelihood(pairs: DataFrame, lam: float = 1.0) -> DataFrame:
                        / F.col("N_b")).alias("score")))
     w = Window.partitionBy("doc").orderBy(F.col("score").desc(), F.col("author"))
     return scored.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def score_held_out(transitions: DataFrame) -> DataFrame:
+    """Per book and chain order: how well training transitions foretell the held-out ones.
+
+    ``transitions``: book_id, held, order, state (array of words), dst, n.
+    hit_rate is the share of held-out words that followed their state most often
+    in training (ties: the first by name; unseen states miss); score is the mean
+    log-likelihood with one added to every count.
+    """
+    learnt = transitions.where("NOT held").groupBy("order", "state", "dst").agg(F.sum("n").alias("_c"))
+    states = learnt.groupBy("order", "state").agg(
+        F.sum("_c").alias("_total"), F.min(F.struct((-F.col("_c")).alias("c"), "dst"))["dst"].alias("_best"))
+    size = transitions.select("dst").distinct().agg(F.count(F.lit(1)).alias("_V"))  # cyclic: every word follows another
+    scored = (transitions.where("held").join(learnt, ["order", "state", "dst"], "left").join(states, ["order", "state"], "left")
+              .crossJoin(F.broadcast(size)))
+    chance = (F.coalesce("_c", F.lit(0)) + 1) / (F.coalesce("_total", F.lit(0)) + F.col("_V"))
+    hits, tested = F.sum(F.when(F.col("dst") == F.col("_best"), F.col("n")).otherwise(0)), F.sum("n")
+    return scored.groupBy("book_id", "order").agg(tested.alias("tested"), hits.alias("hits"), (hits / tested).alias("hit_rate"),
+                                                  (F.sum(F.col("n") * F.log(chance)) / tested).alias("score"))

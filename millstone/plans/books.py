@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millstone.functions.hashing import hash_unit
 from millstone.operators import chains
 from millstone.session import checkpoint_root, load_table, work_dir
 
@@ -99,6 +100,18 @@ def second_order_chain(spark: SparkSession, folder: str) -> DataFrame:
     return chains.transition_probabilities(counts, ["src1", "src2"])
 
 
+def compare_chain_orders(spark: SparkSession, folder: str, seed: int = 42, train_share: float = 0.7) -> DataFrame:
+    """How well chains that remember one and two words foretell held-out sentences of each book."""
+    unit = hash_unit(F.lit(f"{seed}:"), F.concat_ws(":", F.col("book_id").cast("string"), F.col("sentence_no").cast("string")))
+    sents = book_sentences(spark, folder).withColumn("held", unit >= train_share)
+    by = ["book_id", "held"]
+    one = chains.ngram_counts(sents, 1, by=by).select(*by, F.lit(1).alias("order"), F.array("src").alias("state"), "dst", "n")
+    two = chains.ngram_counts(sents, 2, by=by).select(*by, F.lit(2).alias("order"), F.array("src1", "src2").alias("state"), "dst", "n")
+    path = work_dir(spark, "transitions")  # read three times below
+    one.union(two).write.parquet(path)
+    return chains.score_held_out(spark.read.parquet(path))
+
+
 def smoothed_transitions(spark: SparkSession, folder: str, lam: float = 1.0) -> DataFrame:
     """Additively smoothed word-chain probabilities, with the mass left for unseen successors."""
     sents = book_sentences(spark, folder)
@@ -222,3 +235,20 @@ t AS (SELECT src, sum(n) AS total FROM c GROUP BY src)
 SELECT c.src, c.dst, c.n, (c.n + 1.0) / (t.total + v.V) AS smoothed, 1.0 / (t.total + v.V) AS unseen
 FROM c JOIN t USING (src), v
 """
+
+COMPARE_CHAIN_ORDERS_SQL = _SENTENCES_SQL + """,
+sized AS (SELECT book_id, words, len(words) AS k,
+             ('0x' || substr(md5('42:' || book_id || ':' || sentence_no), 1, 8))::UBIGINT / 4294967296.0 >= 0.7 AS held FROM s),
+t AS (SELECT book_id, held, o AS "order", [words[((i + j) % k) + 1] for j in range(0, o)] AS state, words[((i + o) % k) + 1] AS dst
+      FROM sized, range(0, k) r(i), range(1, 3) q(o)),
+learnt AS (SELECT "order", state, dst, count(*) AS c FROM t WHERE NOT held GROUP BY ALL),
+ranked AS (SELECT *, sum(c) OVER (PARTITION BY "order", state) AS total,
+             row_number() OVER (PARTITION BY "order", state ORDER BY c DESC, dst) AS r FROM learnt),
+a AS (SELECT DISTINCT "order", state, total FROM ranked),
+v AS (SELECT count(DISTINCT w) AS V FROM (SELECT unnest(words) AS w FROM s))
+SELECT t.book_id, t."order", count(*) AS tested, count(*) FILTER (ranked.r = 1) AS hits, count(*) FILTER (ranked.r = 1) / count(*) AS hit_rate,
+       avg(ln((coalesce(ranked.c, 0) + 1.0) / (coalesce(a.total, 0) + v.V))) AS score
+FROM t LEFT JOIN ranked ON ranked."order" = t."order" AND ranked.state = t.state AND ranked.dst = t.dst
+LEFT JOIN a ON a."order" = t."order" AND a.state = t.state, v
+WHERE t.held GROUP BY t.book_id, t."order"
+"""

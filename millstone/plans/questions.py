@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millstone.functions.hashing import hash_unit
 from millstone.functions.text import normalize_text
-from millstone.operators import models, neighbours, pairs
+from millstone.operators import groups, models, neighbours, pairs
 from millstone.session import checkpoint_root, load_table, work_dir
 
 DIM = 3
@@ -33,6 +33,27 @@ def load_question_pairs(spark: SparkSession, folder: str, out_dir: str | None =
     return valid
 
 
+def duplicate_question_groups(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Questions that one answer serves: ids that chains of duplicate pairs connect.
+
+    ``contradictions`` counts the pairs labelled as different although both
+    questions are in the group; these pairs are written out for review.
+    """
+    valid, _ = labelled_pairs(spark, folder)
+    ids = valid.select(F.explode(F.array("qid1", "qid2")).alias("qid")).distinct()
+    linked = groups.connected_ids(spark, valid.where("is_duplicate = 1").select(F.col("qid1").alias("a"), F.col("qid2").alias("b")))
+    members = (ids.join(linked.withColumnRenamed("id", "qid"), "qid", "left")
+               .select("qid", F.coalesce("group_id", "qid").alias("group_id")).checkpoint())
+    side = [members.select(F.col("qid").alias(f"qid{i}"), F.col("group_id").alias(f"_group{i}")) for i in (1, 2)]
+    against = valid.where("is_duplicate = 0").join(side[0], "qid1").join(side[1], "qid2").where("_group1 = _group2")
+    path = out_dir or work_dir(spark, "contradicting_pairs")
+    against.select(F.col("_group1").alias("group_id"), *valid.columns).write.parquet(path)
+    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    wrong = spark.read.parquet(path).groupBy("group_id").agg(F.countDistinct("id").alias("contradictions"))
+    return (members.join(sizes, "group_id").join(wrong, "group_id", "left")
+            .select("qid", "group_id", "group_size", F.coalesce("contradictions", F.lit(0)).alias("contradictions")))
+
+
 def normalized_sides(spark: SparkSession, folder: str) -> DataFrame:
     """(id, side, text, words, is_duplicate) for both sides of every valid pair."""
     valid, _ = labelled_pairs(spark, folder)
@@ -194,15 +215,17 @@ def duplicate_pair_classifier(spark: SparkSession, folder: str, vectors: DataFra
                               sets: dict | None = None, parallelism: int = 8) -> DataFrame:
     """Accuracy and test confusion counts of four classifiers on each feature set.
 
-    The feature table is computed once and cached; each set selects its
-    columns, drops rows whose first feature is NaN or negative, and splits
+    The feature table is written once, so that the many small jobs of the
+    solvers don't carry the plan behind it; each set selects its columns, drops rows whose first feature is NaN or negative, and splits
     on hash_unit('1234:<id>') (test share 0.3).
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     sets = sets or FEATURE_SETS
-    feats = pair_features(spark, folder, vectors).withColumn(
-        "_test", hash_unit(F.lit("1234:"), F.col("id").cast("string")) >= 0.7).cache()
+    path = work_dir(spark, "pair_features")
+    pair_features(spark, folder, vectors).withColumn(
+        "_test", hash_unit(F.lit("1234:"), F.col("id").cast("string")) >= 0.7).hint("rebalance").write.parquet(path)
+    feats = spark.read.parquet(path)
 
     def make(name, n):
         return {"naive_bayes": lambda: models.naive_bayes(),
@@ -375,3 +398,15 @@ n AS (SELECT count(*) AS N FROM nw)
 SELECT c.id, c.side, c.word, (0.5 + 0.5 * c.cnt / mx.mc) * ln(n.N / df.d) AS weight
 FROM c JOIN mx USING (id, side) JOIN df USING (word), n
 """
+
+DUPLICATE_QUESTION_GROUPS_SQL = r"""
+WITH RECURSIVE v AS (SELECT * FROM question_pairs WHERE regexp_matches(question1, '\S') AND regexp_matches(question2, '\S')
+                     AND is_duplicate IN (0, 1)),
+ids AS (SELECT qid1 AS qid FROM v UNION SELECT qid2 FROM v),
+l AS (SELECT qid1 AS a, qid2 AS b FROM v WHERE is_duplicate = 1 UNION SELECT qid2, qid1 FROM v WHERE is_duplicate = 1),
+r(qid, seen) AS (SELECT qid, qid FROM ids UNION SELECT r.qid, l.b FROM r JOIN l ON l.a = r.seen),
+g AS (SELECT qid, min(seen) AS group_id, count(*) AS group_size FROM r GROUP BY qid),
+c AS (SELECT x.group_id, count(DISTINCT v.id) AS n FROM v JOIN g x ON x.qid = qid1 JOIN g y ON y.qid = qid2
+      WHERE is_duplicate = 0 AND x.group_id = y.group_id GROUP BY x.group_id)
+SELECT qid, group_id, group_size, coalesce(n, 0) AS contradictions FROM g LEFT JOIN c USING (group_id)
+"""

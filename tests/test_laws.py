@@ -109,3 +109,11 @@ def test_grouped_price_averages_cover_every_tick(spark, sf_tiny):
         assert agg.select(F.sum("n_ticks")).first()[0] == total
     per_stock = {r.permno: r.stocks for r in ticks.average_price(buckets, ["permno"]).collect()}
     assert set(per_stock.values()) == {1}
+
+
+def test_long_chains_and_hubs_form_one_group_each(spark):
+    from millstone.operators.groups import connected_ids
+    chain = [(i, i + 1) for i in range(100, 300)]
+    hub = [(1000, 1000 + i) for i in range(1, 200)] + [(1005, 1000), (2000, 2000)]
+    found = {r.id: r.group_id for r in connected_ids(spark, spark.createDataFrame(chain + hub, "a long, b long")).collect()}
+    assert found == {i: 100 for i in range(100, 301)} | {i: 1000 for i in range(1000, 1200)}

@@ -10,7 +10,7 @@ CASES = [
     (stocks, "daily_average_price"), (stocks, "merge_tick_buckets"), (stocks, "tick_range_lookup"),
     (stocks, "export_import_tick_buckets"), (stocks, "replace_tick_buckets"),
     (stocks, "price_move_transitions"), (stocks, "market_daily_average"),
-    (stocks, "price_forecast_errors"), (ledger, "ledger_daily_value"),
+    (stocks, "price_forecast_errors"), (stocks, "stock_price_move_forecast"), (ledger, "ledger_daily_value"),
     (fraud, "fraud_class_balance"), (fraud, "scale_card_features"), (fraud, "card_examples"),
     (fraud, "score_roc_pr"), (fraud, "score_roc_curve"), (fraud, "threshold_confusion"),
     (fraud, "threshold_metrics"),
@@ -18,9 +18,10 @@ CASES = [
     (books, "bigram_counts"), (books, "build_word_chain"), (books, "top_successors"),
     (books, "continuation_tree"), (books, "greedy_sentences"), (books, "second_order_chain"),
     (books, "attribute_author"), (books, "smoothed_transitions"),
+    (books, "compare_chain_orders"),
     (points, "read_points"), (points, "assign_fixed_centres"), (points, "fixed_centre_cost"),
     (points, "neighbours_in_cluster"),
-    (questions, "load_question_pairs"), (questions, "normalize_questions"),
+    (questions, "load_question_pairs"), (questions, "duplicate_question_groups"), (questions, "normalize_questions"),
     (questions, "question_pair_corpus"), (questions, "question_rarity_weights"),
     (questions, "question_token_weights"), (questions, "pair_weight_gap"), (questions, "pair_jaccard"),
     (questions, "question_tfidf_augmented"),
