@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from millstone.functions.hashing import hash_unit
 from millstone.operators import clustering, metrics, neighbours
 from millstone.session import checkpoint_root, load_table, work_dir
+from millstone.sources.points import other_lines
 from millstone.sources.points import read_points as parse_points
 
 
@@ -18,8 +19,9 @@ def valid_points(spark: SparkSession, folder: str, observation=None) -> DataFram
     return parse_points(load_table(spark, folder, "point_lines"), observation=observation)
 
 
-def read_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Points (file_name, line_no, x, y) from the lines with exactly two numbers."""
+def read_points(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Points (file_name, line_no, x, y) from the lines with exactly two numbers; other lines go to a quarantine."""
+    other_lines(load_table(spark, folder, "point_lines")).write.parquet(out_dir or work_dir(spark, "dropped_point_lines"))
     return valid_points(spark, folder)
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millstone.session import load_table
+from millstone.session import load_table, work_dir
 from millstone.streaming.txns import parse_lines
 
 
-def parse_txn_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid transaction lines as (file_name, arrival_ts, event_ts, x0, label, x1)."""
-    valid, _ = parse_lines(load_table(spark, folder, "txn_stream"))
+def parse_txn_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Valid transaction lines as (file_name, arrival_ts, event_ts, x0, label, x1); rejected lines go to a quarantine."""
+    valid, rejected = parse_lines(load_table(spark, folder, "txn_stream"))
+    rejected.write.parquet(out_dir or work_dir(spark, "rejected_txn_lines"))
     return valid
 
 

@@ -10,6 +10,11 @@ from millstone.functions.numbers import NUMBER
 POINT_LINE = rf"^\s*\(\s*({NUMBER})\s*,\s*({NUMBER})\s*\)\s*\z"
 
 
+def other_lines(lines: DataFrame, text: str = "line") -> DataFrame:
+    """The lines that ``read_points`` drops."""
+    return lines.where(~F.coalesce(F.col(text).rlike(POINT_LINE), F.lit(False)))
+
+
 def read_points(lines: DataFrame, text: str = "line",
                 observation: Observation | None = None) -> DataFrame:
     """Keep lines that are exactly '(' number ',' number ')' as (x, y) doubles.

@@ -4,7 +4,7 @@ Each line is ``x0 label x1``, space-separated.  The same parsing serves
 batch and stream, so a stream and a batch read of the same files give the
 same rows.  Sinks are written per micro-batch into a folder named by the
 batch id and a fresh attempt id; a batch replayed after a crash writes a
-second attempt, and readers keep one attempt per batch.  With the
+second attempt, and readers keep one finished attempt per batch.  With the
 checkpoint, output is exactly once and nothing is ever deleted.
 """
 
@@ -81,17 +81,36 @@ def write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
-def read_committed(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of a per-batch sink, one attempt per batch (the first by name)."""
-    rows = spark.read.parquet(path)
-    first = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return rows.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
+def _files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, in order, on any file system Spark can read."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return sorted(f.getPath().toString() for f in found or [])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def read_committed(spark: SparkSession, path: str, latest: int | None = None) -> DataFrame:
+    """Rows of a per-batch sink, from one finished attempt per batch (the first by name).
+
+    A crash can leave part of an attempt behind; only those that Spark marked
+    as written in full count.  ``latest`` keeps only so many last batches.
+    """
+    attempts: dict[int, str] = {}
+    for done in _files(spark, f"{path}/batch_id=*/attempt=*/_SUCCESS"):
+        attempt = done.rpartition("/")[0]
+        attempts.setdefault(int(attempt.split("/batch_id=")[-1].split("/")[0]), attempt)
+    kept = sorted(attempts)[-latest:] if latest else sorted(attempts)
+    return spark.read.option("basePath", path).parquet(*(attempts[b] for b in kept)).drop("attempt")
+
+
+def saved_models(spark: SparkSession, models_dir: str) -> dict[int, str]:
+    """Path of every model version that was saved in full, by batch id."""
+    done = [p.rpartition("/")[0] for p in _files(spark, f"{models_dir}/v*/*/_COMPLETE")]
+    return {int(p.split("/")[-2][1:]): p for p in done}
+
+
+def _mark_complete(spark: SparkSession, path: str) -> None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_COMPLETE")
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p).close()
 
 
 def _per_batch_writer(path: str):
@@ -158,23 +177,26 @@ def start_scoring(spark: SparkSession, source: str, model_path: str, sink: str,
 
 
 def start_retraining(spark: SparkSession, source: str, store: str, models_dir: str,
-                     checkpoint: str, files_per_trigger: int | None = 1) -> StreamingQuery:
-    """Store each micro-batch of valid lines, refit on everything stored, save a model version.
+                     checkpoint: str, files_per_trigger: int | None = 1,
+                     history: int | None = None) -> StreamingQuery:
+    """Store each micro-batch of valid lines, refit on what is stored, save a model version.
 
     Stored batches and model versions are keyed by batch id: a replayed
-    batch adds a second attempt that readers ignore, and a version already
-    saved is kept.
+    batch adds a second attempt that readers ignore, and a version saved in
+    full is kept (see ``saved_models``).  ``history`` bounds the cost of a
+    refit to that many latest batches; by default it uses all of them.
     """
     lines = watch(spark, source, files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         valid, _ = parse_lines(batch)
         write_attempt(valid, store, batch_id)
-        seen = read_committed(spark, store)
-        version = f"{models_dir}/v{batch_id:06d}"
-        if path_exists(spark, version) or seen.select("label").distinct().count() < 2:
+        seen = read_committed(spark, store, history)
+        if batch_id in saved_models(spark, models_dir) or seen.select("label").distinct().count() < 2:
             return
+        version = f"{models_dir}/v{batch_id:06d}/{uuid.uuid4().hex}"
         fit_stream_model(seen, version)
+        _mark_complete(spark, version)
 
     return (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
             .trigger(availableNow=True).start())

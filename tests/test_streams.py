@@ -35,3 +35,23 @@ def test_windows_count_rows_arriving_hours_late(spark):
     got = {str(r.window_start): (r.rows, r.flagged) for r in out.collect()}
     assert got["2024-03-01 10:00:00"] == (2, 2)
     assert got["2024-03-01 09:59:58"] == (1, 1)
+
+
+def test_unfinished_attempts_are_ignored(spark):
+    sink = tempfile.mkdtemp(prefix="millstone-attempts-")
+    for batch in (0, 1, 2):
+        txns.write_attempt(spark.range(batch * 10, batch * 10 + 5), sink, batch)
+    txns.write_attempt(spark.range(10, 15), sink, 1)  # the same batch again, after a restart
+    # What a crash leaves behind: rows, but no mark that all of them were written.
+    spark.range(10, 12).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{sink}/batch_id=1/attempt=0")
+    assert sorted(r.id for r in txns.read_committed(spark, sink).collect()) == [*range(5), *range(10, 15), *range(20, 25)]
+    assert {r.batch_id for r in txns.read_committed(spark, sink, latest=2).collect()} == {1, 2}
+
+
+def test_retraining_saves_whole_models(spark, sf_tiny):
+    root = tempfile.mkdtemp(prefix="millstone-retrain-")
+    spark.read.parquet(f"{sf_tiny}/txn_stream.parquet").repartition(2).write.parquet(f"{root}/in")
+    txns.start_retraining(spark, f"{root}/in", f"{root}/store", f"{root}/models", f"{root}/cp", history=1).awaitTermination()
+    saved = txns.saved_models(spark, f"{root}/models")
+    assert sorted(saved) == [0, 1]
+    assert txns.PipelineModel.load(saved[1]).stages[-1].numFeatures == 2
