@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -142,7 +143,12 @@ def latest_windows(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def fit_stream_model(train: DataFrame, path: str) -> PipelineModel:
-    """Logistic regression on (x0, x1), saved with its feature assembly."""
+    """Logistic regression on (x0, x1), saved with its feature assembly.
+
+    Without any line to learn from, every line scores 0.
+    """
+    if train.isEmpty():
+        train = train.sparkSession.createDataFrame([(0.0, 0.0, 0.0)], "x0 double, label double, x1 double")
     pipe = Pipeline(stages=[VectorAssembler(inputCols=["x0", "x1"], outputCol="features"),
                             LogisticRegression()])
     model = pipe.fit(train)
@@ -176,6 +182,34 @@ def start_scoring(spark: SparkSession, source: str, model_path: str, sink: str,
             .trigger(availableNow=True).start())
 
 
+def alerts(valid: DataFrame, model: PipelineModel, threshold: float = 0.5,
+           length: str = "3 seconds", slide: str = "2 seconds") -> DataFrame:
+    """Lines that score above ``threshold``, once for each sliding window they fall into.
+
+    ``late`` marks lines that arrived when the window was already over.
+    """
+    scored = model.transform(valid).withColumn("score", vector_to_array("probability")[1]).where(F.col("score") > threshold)
+    return (scored.withColumn("w", F.window("event_ts", length, slide))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "file_name", "event_ts",
+                    "x0", "x1", "score", (F.col("arrival_ts") >= F.col("w.end")).alias("late")))
+
+
+def start_alerts(spark: SparkSession, source: str, model_path: str, sink: str, checkpoint: str,
+                 files_per_trigger: int | None = None, **settings) -> StreamingQuery:
+    """Write the alerts of new line files with the saved model until the folder is drained.
+
+    An alert needs no other line, so lines that arrive hours late raise theirs
+    without any state being kept.  ``settings`` go to ``alerts``.
+    """
+    model = PipelineModel.load(model_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_attempt(alerts(parse_lines(batch)[0], model, **settings), sink, batch_id)
+
+    return (watch(spark, source, files_per_trigger).writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(write).trigger(availableNow=True).start())
+
+
 def start_retraining(spark: SparkSession, source: str, store: str, models_dir: str,
                      checkpoint: str, files_per_trigger: int | None = 1,
                      history: int | None = None) -> StreamingQuery:

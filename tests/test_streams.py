@@ -55,3 +55,23 @@ def test_retraining_saves_whole_models(spark, sf_tiny):
     saved = txns.saved_models(spark, f"{root}/models")
     assert sorted(saved) == [0, 1]
     assert txns.PipelineModel.load(saved[1]).stages[-1].numFeatures == 2
+
+
+def test_streamed_alerts_equal_batch_alerts(spark, sf_tiny):
+    root = tempfile.mkdtemp(prefix="millstone-alerts-")
+    table = spark.read.parquet(f"{sf_tiny}/txn_stream.parquet")
+    table.repartition(3).write.parquet(f"{root}/in")
+    valid, _ = txns.parse_lines(table)
+    model = txns.fit_stream_model(valid, f"{root}/model")
+    txns.start_alerts(spark, f"{root}/in", f"{root}/model", f"{root}/out", f"{root}/cp", 1, threshold=0.1).awaitTermination()
+    streamed = sorted(tuple(r) for r in txns.read_committed(spark, f"{root}/out").drop("batch_id").collect())
+    assert streamed == sorted(tuple(r) for r in txns.alerts(valid, model, threshold=0.1).collect())
+    assert streamed and all(r[0] <= r[3] < r[1] and r[6] > 0.1 for r in streamed)
+
+
+def test_models_of_one_or_no_label(spark):
+    root = tempfile.mkdtemp(prefix="millstone-single-")
+    line = spark.createDataFrame([("f", 1.0, 1.0, 2.0)], "file_name string, x0 double, label double, x1 double").select(
+        "*", *(F.lit("2024-03-01 10:00:01").cast("timestamp").alias(c) for c in ("event_ts", "arrival_ts")))
+    assert txns.alerts(line, txns.fit_stream_model(line.limit(0), f"{root}/none")).count() == 0
+    assert {r.score for r in txns.alerts(line, txns.fit_stream_model(line, f"{root}/one")).collect()} == {1.0}
