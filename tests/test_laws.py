@@ -117,3 +117,11 @@ def test_long_chains_and_hubs_form_one_group_each(spark):
     hub = [(1000, 1000 + i) for i in range(1, 200)] + [(1005, 1000), (2000, 2000)]
     found = {r.id: r.group_id for r in connected_ids(spark, spark.createDataFrame(chain + hub, "a long, b long")).collect()}
     assert found == {i: 100 for i in range(100, 301)} | {i: 1000 for i in range(1000, 1200)}
+
+
+def test_duplicate_classifiers_are_tested_on_the_same_pairs(spark, sf_tiny):
+    from millstone.plans import questions
+    rows = questions.duplicate_pair_classifier(spark, sf_tiny, sets={"C": ["c"], "G": ["g"]}).collect()
+    assert len(rows) == 8
+    assert len({r.tn + r.fp + r.fn + r.tp for r in rows}) == 1
+    assert all(abs(r.accuracy - (r.tn + r.tp) / (r.tn + r.fp + r.fn + r.tp)) < 1e-12 for r in rows)
