@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.mllib.clustering import KMeansModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 #: Points that first centres are drawn from.
 SEED_POINTS = 10_000
@@ -56,6 +57,30 @@ def first_centres(pool: np.ndarray, k: int, init: str, rng: np.random.Generator)
     return np.array(chosen)
 
 
+def _near(rows: np.ndarray, centres: np.ndarray):
+    """Blocks of rows with the number of each row's nearest centre and the distance to it."""
+    step = max(1, 1_000_000 // len(centres))  # bounds the table of distances
+    for at in range(0, len(rows), step):
+        part = rows[at:at + step]
+        squared = sum((part[:, i, None] - centres[None, :, i]) ** 2 for i in range(rows.shape[1]))
+        near = squared.argmin(1)
+        yield part, near, np.sqrt(squared[np.arange(len(part)), near])
+
+
+def label_points(points: DataFrame, centres: list[tuple], cols: list[str]) -> DataFrame:
+    """Points with ``cluster``, the number of the nearest centre; for centres too many to write into an expression."""
+    table = np.array(centres, float)
+
+    def label(batches):
+        for batch in batches:
+            rows = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in cols])
+            near = [n for _, n, _ in _near(rows, table)] or [np.zeros(0)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(near).astype("int32"))],
+                                             names=[*batch.schema.names, "cluster"])
+
+    return points.mapInArrow(label, StructType([*points.schema.fields, StructField("cluster", IntegerType())]))
+
+
 def _totals(points: DataFrame, centres: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
     """Per fit and centre, in one pass: number of points, summed distance, summed coordinates."""
     dims = len(points.columns)
@@ -66,12 +91,7 @@ def _totals(points: DataFrame, centres: dict[int, np.ndarray]) -> dict[int, np.n
         for batch in batches:
             rows = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
             for f, c in centres.items():
-                step = max(1, 1_000_000 // len(c))  # bounds the table of distances
-                for at in range(0, len(rows), step):
-                    part = rows[at:at + step]
-                    squared = sum((part[:, i, None] - c[None, :, i]) ** 2 for i in range(dims))
-                    near = squared.argmin(1)
-                    far = np.sqrt(squared[np.arange(len(part)), near])
+                for part, near, far in _near(rows, c):
                     for j, w in enumerate([None, far, *part.T]):
                         totals[f][:, j] += np.bincount(near, w, len(c))
         fit = np.repeat(list(totals), [len(t) for t in totals.values()])

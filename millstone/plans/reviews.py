@@ -143,14 +143,17 @@ def select_regressor(rows: DataFrame, label: str, features: list[str], key: str,
     return result
 
 
-def auto_model(spark: SparkSession, source: str, task: str, cols: list[str], key: str = "review_id",
+def auto_model(spark: SparkSession, source: str, task: str, cols: list[str], key: str | None = "review_id",
                out_dir: str | None = None, max_k: int = 30, restarts: int = 10) -> DataFrame:
     """Pick the reader by suffix and the method by task; fit, save the model, write a report.
 
     classification: first column is the label, naive Bayes on an 80/20
-    split, accuracy.  regression: as ``select_regressor``, test RMSE.
-    clustering: all columns are features, k at the elbow of a 30% sample's
-    cost curve, cost on all rows.  Bad arguments raise before data is read.
+    split, accuracy; the report also holds the confusion counts.
+    regression: as ``select_regressor``, test RMSE.  clustering: all columns
+    are features, k at the elbow of a 30% sample's cost curve, cost on all
+    rows.  ``key`` names the column whose hash decides splits and samples;
+    None takes each row's place in the file.  ``rows`` counts the rows whose
+    columns are all numbers.  Bad arguments raise before data is read.
     """
     if task not in ("classification", "regression", "clustering"):
         raise ValueError(f"task must be classification, regression or clustering, not {task!r}")
@@ -158,31 +161,46 @@ def auto_model(spark: SparkSession, source: str, task: str, cols: list[str], key
         raise ValueError(f"source must end in .csv or .json: {source}")
     if not cols:
         raise ValueError("name at least one column")
-    rows = review_numeric(spark, source, cols, keep=[key])
+    rows = review_numeric(spark, source, cols, keep=[key] if key else None)
+    if not key:
+        key = "row_in_file"
+        rows = rows.withColumn(key, F.monotonically_increasing_id())
+    rows = rows.cache()
+    n, lowest = rows.agg(F.count(F.lit(1)), F.min(F.array_min(F.array(*(cols[1:] or cols))))).first()
     path = out_dir or work_dir(spark, f"auto_model_{task}")
-    schema = "task string, method string, k int, metric_name string, metric_value double"
+    result = lambda method, k, metric, value: spark.createDataFrame(
+        [(task, method, k, metric, value, n)],
+        "task string, method string, k int, metric_name string, metric_value double, rows bigint")
     if task == "regression":
-        res = select_regressor(rows, cols[0], cols[1:], key, path).first()
-        out = spark.createDataFrame([(task, res["model"], None, "rmse", res["test_rmse"])], schema)
+        res = select_regressor(rows, cols[0], cols[1:], key, path + "/fit").first()
+        out = result(res["model"], None, "rmse", res["test_rmse"])
+        write_report(out, f"{path}/report")
     elif task == "classification":
         u = hash_unit(F.lit("42:"), F.col(key).cast("string"))
-        data = rows.withColumn("_u", u)
         # Any number can be a label; one that only occurs in the test rows counts as missed.
-        pipe = Pipeline(stages=[StringIndexer(inputCol=cols[0], outputCol="label", handleInvalid="keep"),
-                                VectorAssembler(inputCols=cols[1:], outputCol="features"),
-                                NaiveBayes(smoothing=1.0)])
-        model = pipe.fit(data.where(F.col("_u") < 0.8))
+        # Multinomial counts cannot be negative.
+        pipe = Pipeline(stages=[StringIndexer(inputCol=cols[0], outputCol="class_index", handleInvalid="keep"),
+                                VectorAssembler(inputCols=cols[1:], outputCol="feature_vector"),
+                                NaiveBayes(labelCol="class_index", featuresCol="feature_vector", smoothing=1.0,
+                                           modelType="gaussian" if lowest < 0 else "multinomial")])
+        model = pipe.fit(rows.where(u < 0.8))
         model.write().save(f"{path}/model")
-        acc = metrics.accuracy(model.transform(data.where(F.col("_u") >= 0.8))).first()["accuracy"]
-        out = spark.createDataFrame([(task, "naive_bayes", None, "accuracy", acc)], schema)
+        scored = model.transform(rows.where(u >= 0.8)).cache()
+        out = result("naive_bayes", None, "accuracy", metrics.accuracy(scored, "class_index").first()["accuracy"])
+        names = F.lit([float(v) for v in model.stages[0].labels])
+        counts = scored.groupBy(F.col(cols[0]).alias("label"), F.get(names, F.col("prediction").cast("int")).alias("predicted")).count()
+        line = lambda df: df.select(F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]).alias("line"))
+        write_report(line(out).union(line(counts.select(F.lit("confusion"), "label", "predicted", "count"))), f"{path}/report")
+        scored.unpersist()
     else:
         u = hash_unit(F.lit("7:sample:"), F.col(key).cast("string"))
         fits = clustering.fit_kmeans_many(rows.where(u < 0.3), list(range(1, max_k + 1)), cols, restarts=restarts)
         k = clustering.elbow({k: c for k, (_, c) in fits.items()})
         centres, cost = clustering.fit_kmeans(rows, k, cols, restarts=restarts)
         clustering.save_centres(spark, centres, f"{path}/model")
-        out = spark.createDataFrame([(task, "kmeans", k, "cost", cost)], schema)
-    write_report(out, f"{path}/report")
+        out = result("kmeans", k, "cost", cost)
+        write_report(out, f"{path}/report")
+    rows.unpersist()
     return out
 
 
