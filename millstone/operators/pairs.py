@@ -3,7 +3,8 @@
 Documents are (id, side) rows of word arrays.  Lookups against word
 tables (weights, vectors) are equi-joins on the exploded words, never
 driver-side dictionaries, so vocabularies of any size work; adaptive
-execution broadcasts a small table and splits a hot word's partition.
+execution broadcasts a small table, and a hot word's rows are spread over
+several tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millstone.functions.text import split_chars, split_words
+from millstone.operators.joins import join_spread
 
 
 def validate_pairs(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -59,14 +61,14 @@ def rarity_weights(docs: DataFrame, words: str = "words", eps: float = 10000.0,
 def token_weights(docs: DataFrame, weights: DataFrame, keys: list[str], words: str = "words") -> DataFrame:
     """Every word occurrence with its 0-based position and weight; unknown words skipped."""
     occ = docs.select(*keys, F.posexplode(words).alias("pos", "token"))
-    return occ.join(weights.select("token", "weight"), "token").select(
+    return join_spread(occ, weights.select("token", "weight"), "token").select(
         *keys, F.col("pos").cast("int").alias("pos"), "token", "weight")
 
 
 def weight_totals(docs: DataFrame, weights: DataFrame, keys: list[str], words: str = "words") -> DataFrame:
     """Per document: total and mean word weight (0 and 0 without words)."""
     occ = docs.select(*keys, F.explode(words).alias("token"))
-    per = (occ.join(weights.select("token", "weight"), "token", "left")
+    per = (join_spread(occ, weights.select("token", "weight"), "token", "left")
            .groupBy(*keys).agg(F.sum(F.coalesce("weight", F.lit(0.0))).alias("_total")))
     return (docs.select(*keys, F.size(words).alias("_n")).join(per, keys, "left")
             .select(*keys, F.coalesce("_total", F.lit(0.0)).alias("total"),
@@ -89,10 +91,10 @@ def embed(docs: DataFrame, vectors: DataFrame, keys: list[str], words: str = "wo
     count too); a document without words gets zero vectors.
     """
     occ = docs.select(*keys, F.explode(words).alias("word"))
-    occ = occ.join(vectors.select("word", "vector"), "word")
+    occ = join_spread(occ, vectors.select("word", "vector"), "word")
     scale = F.lit(1.0)
     if weights is not None:
-        occ = occ.join(weights.select(F.col("token").alias("word"), "weight"), "word", "left")
+        occ = join_spread(occ, weights.select(F.col("token").alias("word"), "weight"), "word", "left")
         scale = F.coalesce("weight", F.lit(0.0))
     per = occ.groupBy(*keys).agg(*[F.sum(F.col("vector")[i] * scale).alias(f"_s{i}") for i in range(dim)])
     base = docs.select(*keys, F.size(words).alias("_n"))
@@ -136,6 +138,6 @@ def augmented_tfidf(docs: DataFrame, keys: list[str], words: str = "words") -> D
     top = counts.groupBy(*keys).agg(F.max("_c").alias("_max"))
     df_ = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
     n_docs = docs.agg(F.count(F.lit(1)).alias("_N"))
-    return (counts.join(top, keys).join(df_, "word").crossJoin(F.broadcast(n_docs))
+    return (join_spread(counts.join(top, keys), df_, "word").crossJoin(F.broadcast(n_docs))
             .select(*keys, "word",
                     ((0.5 + 0.5 * F.col("_c") / F.col("_max")) * F.log(F.col("_N") / F.col("_df"))).alias("weight")))

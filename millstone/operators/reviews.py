@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millstone.functions.text import word_runs
+from millstone.operators.joins import join_spread
 
 
 def clean_reviews(reviews: DataFrame, stop_words: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
@@ -45,7 +46,7 @@ def tfidf(docs: DataFrame, key: str = "review_id", min_doc_freq: int = 50) -> Da
     tf = term_counts(docs, key)
     dfreq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     n = docs.agg(F.count(F.lit(1)).alias("_N"))
-    return (tf.join(dfreq, "term").crossJoin(F.broadcast(n))
+    return (join_spread(tf, dfreq, "term").crossJoin(F.broadcast(n))
             .select(key, "term", "tf", "df",
                     F.when(F.col("df") >= min_doc_freq,
                            F.col("tf") * F.log((F.col("_N") + 1) / (F.col("df") + 1))).otherwise(F.lit(0.0)).alias("weight")))
@@ -56,7 +57,7 @@ def tfidf_unit(docs: DataFrame, key: str = "review_id", min_df: int = 5, min_cha
     tf = term_counts(docs, key, min_chars=min_chars)
     dfreq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_df)
     n = docs.agg(F.count(F.lit(1)).alias("_N"))
-    raw = (tf.join(dfreq, "term").crossJoin(F.broadcast(n))
+    raw = (join_spread(tf, dfreq, "term").crossJoin(F.broadcast(n))
            .select(key, "term", (F.col("tf") * (F.log((F.col("_N") + 1) / (F.col("df") + 1)) + 1)).alias("_raw")))
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(key)))
     return raw.select(key, "term", (F.col("_raw") / norm).alias("weight"))
