@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from millstone.llm.common import text_slices
 from millstone.session import load_table
 
-TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:=\s*"[^"]{0,4000}"|=\s*'[^']{0,4000}'|[^<>])*+)>|<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)""", re.S)
+#: Quoted values are read to their closing quote; one that is never closed is read like plain attributes.
+TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^<>])*+)>|<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)""", re.S)
 #: Elements whose content is no text of the page, up to their end tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "svg", "iframe"}
 VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
@@ -26,6 +27,7 @@ VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embe
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "img", "wbr", "br"}
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
+ATTRIBUTE = re.compile(r"""[^\s=/"'<>]+\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""")
 HINTS = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|"""
                    r"""comments?|disqus|sidebar|menu|nav\w*|breadcrumbs?|footer|masthead|share|social|related|newsletter|subscribe|complementary)(?![a-z])""", re.I)
 #: Neighbours of the best element are kept from this share of its points.
@@ -100,7 +102,7 @@ def main_text(page: str) -> str:
         if name in VOID:
             continue
         hidden = at.hidden or name in ASIDE or name == "header" and not (open_tags.get("article") or open_tags.get("main")) \
-            or name not in ("html", "body", "article", "main") and bool(HINTS.search(tag[3]))
+            or name not in ("html", "body", "article", "main") and any(HINTS.match(a[0]) for a in ATTRIBUTE.finditer(tag[3]))
         at = Element(name, at, hidden)
         elements.append(at)
         open_tags[name] = open_tags.get(name, 0) + 1

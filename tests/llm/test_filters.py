@@ -67,6 +67,15 @@ def test_article_without_its_surroundings(spark):
     assert [r.text for r in extract_main_text(pages).collect()] == ["", ""]
 
 
+def test_long_attribute_values_are_no_text():
+    long = "This sentence, which is long enough, belongs to the article"
+    value = "<div class=share><p>Markup in a value, which is no text of the page</p></div> > " * 200
+    page = f"<body><article data-page='{value}'><p>{long}</p><img src=\"{value}\"><p title='{value}'>{long} too</p></article></body>"
+    assert main_text(page) == f"{long}\n{long} too"
+    assert main_text(page.replace("<article", "<div").replace("</article", "</div")) == f"{long}\n{long} too"
+    assert main_text(f'<body><p>{long}</p><p title="never closed>{long} too</p></body>') == f"{long}\n{long} too"
+
+
 def test_measures_and_verdict(spark):
     assert base_measures("a b c d e x a b c d e\n#é|\n#é|\n \n") == (13, 17, 4, 1, 10)
     rng = random.Random(3)
