@@ -37,11 +37,41 @@ NEIGHBOUR = 0.2
 class Element:
     """A block element; ``blocks`` numbers the text blocks that lie directly in it."""
 
-    __slots__ = ("tag", "parent", "hidden", "points", "chars", "linked", "blocks")
+    __slots__ = ("tag", "parent", "hidden", "hinted", "points", "worth", "chars", "linked", "blocks")
 
-    def __init__(self, tag: str, parent: Element | None, hidden: bool):
-        self.tag, self.parent, self.hidden = tag, parent, hidden
-        self.points, self.chars, self.linked, self.blocks = 0.0, 0, 0, []
+    def __init__(self, tag: str, parent: Element | None, hidden: bool, hinted: bool = False):
+        self.tag, self.parent, self.hidden, self.hinted = tag, parent, hidden, hinted
+        self.points, self.worth, self.chars, self.linked, self.blocks = 0.0, 0.0, 0, 0, []
+
+
+def points_of(text: str) -> float:
+    return min(len(text) / 100, 3) + text.count(",") + (len(text) >= 25)
+
+
+def hide_surroundings(elements: list[Element], blocks: list[tuple[Element, str]]) -> None:
+    """Hide elements whose names hint at something beside the article, unless they are wrapped around it.
+
+    ``elements``: parents come first.
+    """
+    for element, text in blocks:
+        element.worth += points_of(text)
+    for e in reversed(elements):
+        if e.parent:
+            e.parent.worth += e.worth
+    # Comments and teasers can be articles too, so only the largest one and the largest main element count.
+    cores = [max(found, key=lambda e: e.worth) for tag in ("article", "main")
+             if (found := [e for e in elements if e.tag == tag and not e.hinted and e.worth])]
+    around, inside = set(), {id(e) for e in cores}
+    for e in cores:
+        while e and id(e) not in around:
+            around.add(id(e))
+            e = e.parent
+    for e in elements:
+        if e.parent and id(e.parent) in inside:
+            inside.add(id(e))
+        # Most of the page is no surroundings, unless a real article stands beside it.
+        most = e.worth > elements[0].worth / 2 and (id(e) in inside or not cores)
+        e.hidden = e.hidden or bool(e.parent and e.parent.hidden) or e.hinted and e.tag not in ("article", "main") and id(e) not in around and not most
 
 
 def main_text(page: str) -> str:
@@ -101,15 +131,19 @@ def main_text(page: str) -> str:
             at = at.parent
         if name in VOID:
             continue
-        hidden = at.hidden or name in ASIDE or name == "header" and not (open_tags.get("article") or open_tags.get("main")) \
-            or name not in ("html", "body", "article", "main") and any(HINTS.match(a[0]) for a in ATTRIBUTE.finditer(tag[3]))
-        at = Element(name, at, hidden)
+        hidden = at.hidden or name in ASIDE or name == "header" and not (open_tags.get("article") or open_tags.get("main"))
+        at = Element(name, at, hidden, name not in ("html", "body") and any(HINTS.match(a[0]) for a in ATTRIBUTE.finditer(tag[3])))
         elements.append(at)
         open_tags[name] = open_tags.get(name, 0) + 1
     end_block()
 
+    hide_surroundings(elements, blocks)
+    blocks = [(e, text) for e, text in blocks if not e.hidden]
+    for e in elements:
+        if e.hidden:
+            e.chars = e.linked = 0
     for element, text in blocks:
-        points = min(len(text) / 100, 3) + text.count(",") + (len(text) >= 25)
+        points = points_of(text)
         # Text that stands in a container itself counts there, a paragraph's in the element around it.
         holder = element.parent if element.parent and element.tag not in ("article", "body", "div", "main", "section") else element
         while holder and points > 0.01:

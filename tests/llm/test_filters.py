@@ -76,6 +76,17 @@ def test_long_attribute_values_are_no_text():
     assert main_text(f'<body><p>{long}</p><p title="never closed>{long} too</p></body>') == f"{long}\n{long} too"
 
 
+def test_wrappers_named_after_a_sidebar_keep_the_article():
+    long = "This sentence, which is long enough, belongs to the article"
+    beside = "<div class='sidebar'><p>Another sentence, which is long enough, stands beside it</p></div>"
+    for tag in ("article", "main", "div"):
+        page = f"<body><div class='content-sidebar-wrap'><div class='has-sidebar'><{tag}><p>{long}</p><p>{long} too</p></{tag}>{beside}</div></div></body>"
+        assert main_text(page) == f"{long}\n{long} too"
+    comments = f"<div id='comments'>{f'<article class=comment><p>{long}, says a reader</p></article>' * 9}</div>"
+    assert main_text(f"<body><article><p>{long}</p><p>{long} too</p></article>{comments}</body>") == f"{long}\n{long} too"
+    assert main_text(f"<body><main><div class='has-menu'><p>{long}</p><p>{long} too</p></div></main></body>") == f"{long}\n{long} too"
+
+
 def test_measures_and_verdict(spark):
     assert base_measures("a b c d e x a b c d e\n#é|\n#é|\n \n") == (13, 17, 4, 1, 10)
     rng = random.Random(3)
