@@ -2,8 +2,9 @@
 
 Paragraphs earn points for their length and their commas and pass them to the
 elements around them, half as much at each step.  An element's points are cut
-by the share of its text that is links.  The best one is the article; its
-neighbours come along if they score well too.
+by the share of its text that is links.  The best one is the article, or the
+article or main element that it lies in; its neighbours come along if they
+score well too.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 ATTRIBUTE = re.compile(r"""[^\s=/"'<>]+\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""")
 HINTS = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|"""
                    r"""comments?|disqus|sidebar|menu|nav\w*|breadcrumbs?|footer|masthead|share|social|related|newsletter|subscribe|complementary)(?![a-z])""", re.I)
+HEADING = re.compile("h[1-6]")
 #: Neighbours of the best element are kept from this share of its points.
 NEIGHBOUR = 0.2
 
@@ -157,12 +159,24 @@ def main_text(page: str) -> str:
     best = max(elements, key=lambda e: score[id(e)])
     if not score[id(best)]:
         return ""
-    chosen = {id(best)} | {id(e) for e in elements if e.parent is best.parent and best.parent and score[id(e)] >= NEIGHBOUR * score[id(best)]}
-    inside = {}
+    whole = best
+    while whole and whole.tag not in ("article", "main"):
+        whole = whole.parent
+    whole = whole or best
+    near = {id(e.parent) for e in (best, whole) if e.parent}
+    chosen = {id(best)} | {id(e) for e in elements if id(e.parent) in near and e is not whole and score[id(e)] >= NEIGHBOUR * score[id(best)]}
+    inside, belongs = {}, {}
     for e in elements:  # parents come first
         inside[id(e)] = id(e) in chosen or bool(e.parent) and inside[id(e.parent)]
-    # Paragraphs beside the best element belong to it as well.
-    return "\n".join(text for e, text in blocks if inside[id(e)] or e.tag == "p" and e.parent is best.parent and len(text) >= 80 and e.linked < 0.25 * e.chars)
+        belongs[id(e)] = e is whole or bool(e.parent) and belongs[id(e.parent)]
+
+    def kept(e: Element, text: str) -> bool:
+        if inside[id(e)] or belongs[id(e)] and (HEADING.fullmatch(e.tag) or e.linked <= e.chars / 2):
+            return True
+        # Paragraphs beside the best element belong to it as well.
+        return e.tag == "p" and id(e.parent) in near and len(text) >= 80 and e.linked < 0.25 * e.chars
+
+    return "\n".join(text for e, text in blocks if kept(e, text))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

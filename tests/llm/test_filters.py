@@ -87,6 +87,14 @@ def test_wrappers_named_after_a_sidebar_keep_the_article():
     assert main_text(f"<body><main><div class='has-menu'><p>{long}</p><p>{long} too</p></div></main></body>") == f"{long}\n{long} too"
 
 
+def test_sections_of_an_article_stay_together():
+    long = "This sentence, which is rather long, belongs to the first, second or third section, and it goes on, and on, and on"
+    for tag in ("article", "main"):
+        page = (f"<body><{tag}><h1><a href='#'>Head line</a></h1><section>{f'<p>{long}</p>' * 5}</section><section><h2>More</h2><p>A short one.</p></section>"
+                f"<ul><li><a href='/'>Another page</a></li></ul></{tag}><div><p>Beside it.</p></div></body>")
+        assert main_text(page) == "\n".join(["Head line", *[long] * 5, "More", "A short one."])
+
+
 def test_measures_and_verdict(spark):
     assert base_measures("a b c d e x a b c d e\n#é|\n#é|\n \n") == (13, 17, 4, 1, 10)
     rng = random.Random(3)
