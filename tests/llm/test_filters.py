@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 
-from millstone.llm.decontamination import best_match, find_leaks, without_leaks
+from millstone.llm.decontamination import Items, best_match, find_leaks, without_leaks
 from millstone.llm.line_labels import base_measures, judge_lines
 from millstone.llm.main_text import extract_main_text, main_text
 from millstone.llm.sharding import shuffle_into_shards
@@ -34,6 +34,13 @@ def test_changed_items_are_found(spark):
     assert find_leaks(docs, items.limit(0)).count() == 0 and find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_short_items_are_found_as_whole_words():
+    items = Items([(1, "Who wrote War and Peace?"), (2, "Is it so?"), (3, "Yes, sure")])
+    texts = {"Quiz: who wrote 'War and Peace'? Tolstoy.": {1}, "who wrote war and peaceful": set(), "this is it sodium": set(), "is it so": {2},
+             "This it so; is it so": {2}, "yes sure": {3}, "well, yes, sure": set()}
+    assert {t: {i for i, _ in items.matches(t)} for t in texts} == texts
+
+
 def test_shards_are_even_and_hold_every_row(spark):
     docs = spark.createDataFrame([(i % 990, "é" * (i % 5)) for i in range(1000)] + [(None, None)], "doc_id long, text string").repartition(7)
     rows = shuffle_into_shards(spark, docs).collect()
