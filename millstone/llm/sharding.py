@@ -1,10 +1,15 @@
-"""A uniform random shuffle of all rows into shards whose sizes differ by one at most.
+"""A random shuffle of all rows into shards whose sizes differ by one at most, uniform up to 500 million rows.
 
 How many rows go from each input partition to each shard is drawn first, as
 one random matrix: its rows add up to the partitions' sizes and its columns to
 the shards', with exactly the odds that a shuffle of all rows would give
 (multivariate hypergeometric).  Each partition then deals out its own rows in
 random order, and each shard puts what it gets in random order again.
+
+With more rows, neighbouring partitions form strata of about 500 million rows,
+and each stratum is split evenly over the shards.  Shard sizes stay exact and
+every row is as likely to reach one shard as another, but how many rows of a
+stratum a shard gets no longer varies as in a uniform shuffle.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ SHARDS = 16
 SEED = 20_240
 #: Rows of a shard that are put in order together.
 ORDERED_TOGETHER = 200_000
-#: The random draws are exact up to this many rows; more are dealt out in strata of this size.
+#: The shuffle is uniform up to this many rows; more are dealt out in strata of this size, each evenly.
 STRATUM = 500_000_000
 
 
