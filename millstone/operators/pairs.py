@@ -83,6 +83,12 @@ def jaccard(a: Column, b: Column) -> Column:
         F.size(F.array_intersect(a, b)) / union)
 
 
+def vector_length(vectors: DataFrame) -> int:
+    """How many numbers the word vectors have; 1 if there are none."""
+    one = vectors.select(F.size("vector").alias("n")).first()
+    return one.n if one else 1
+
+
 def embed(docs: DataFrame, vectors: DataFrame, keys: list[str], words: str = "words",
           dim: int = 3, weights: DataFrame | None = None) -> DataFrame:
     """Sum and mean of word vectors per document, optionally weighted per word.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millstone.functions.hashing import hash_unit
 from millstone.operators import clustering, metrics, neighbours
-from millstone.session import checkpoint_root, load_table, work_dir
+from millstone.session import load_table, work_dir
 from millstone.sources.points import other_lines
 from millstone.sources.points import read_points as parse_points
 
@@ -49,35 +49,15 @@ def neighbours_in_cluster(spark: SparkSession, folder: str, k: int = 3,
                           centres: list[tuple] | None = None) -> DataFrame:
     """Each point's k closest other points with the same fixed centre.
 
-    Exact, by grid blocking (see ``operators.neighbours``): candidates come
-    from adjacent grid cells only, never from all pairs of a cluster.  At
-    most k + 1 points per exact location enter the index, which is all a
-    query can use, so a heavily repeated line cannot flood a cell.
+    Exact: a tree splits the points into boxes, and a point is compared only
+    with boxes that can hold a closer one (see ``operators.neighbours``).
     """
     pts = valid_points(spark, folder)
     centres = centres or first_points(pts)
-    labelled = clustering.assign_clusters(pts, centres).select("file_name", "line_no", "centre", "x", "y").cache()
-    box = labelled.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("x0"), F.max("x").alias("x1"),
-                       F.min("y").alias("y0"), F.max("y").alias("y1")).first()
-    if not box["n"]:
-        return spark.createDataFrame([], "file_name string, line_no bigint, rank int, nb_file_name string, "
-                                         "nb_line_no bigint, distance double")
-    checkpoint_root(spark)  # the grid levels are checkpointed
-    span = max(box["x1"] - box["x0"], box["y1"] - box["y0"], 1.0)
-    h0 = neighbours.first_cell_size(box["n"], span * span, 2)
-    queries = labelled.select("file_name", "line_no", "centre", F.col("x").alias("qx"), F.col("y").alias("qy"))
-    index = neighbours.limit_per_site(labelled, ["centre", "x", "y"], ["file_name", "line_no"], k + 1).select(
-        F.col("file_name").alias("nb_file_name"), F.col("line_no").alias("nb_line_no"), "centre",
-        F.col("x").alias("ix"), F.col("y").alias("iy"))
-    found = neighbours.grid_knn(
-        queries, index, qkeys=["file_name", "line_no"], order=["nb_file_name", "nb_line_no"],
-        qcoords=["qx", "qy"], icoords=["ix", "iy"], k=k,
-        distance=lambda: F.sqrt((F.col("qx") - F.col("ix")) ** 2 + (F.col("qy") - F.col("iy")) ** 2),
-        coord_distance=lambda d: d, first_cell=h0, last_cell=4 * span, group=["centre"],
-        exclude=(F.col("file_name") == F.col("nb_file_name")) & (F.col("line_no") == F.col("nb_line_no")),
-        materialise=lambda df: df.checkpoint())
-    return found.select("file_name", "line_no", F.col("_r").cast("int").alias("rank"),
-                        "nb_file_name", "nb_line_no", F.col("_d").alias("distance"))
+    labelled = clustering.assign_clusters(pts, centres)
+    found = neighbours.nearest_in_group(labelled, ["file_name", "line_no"], "centre", ["x", "y"], k)
+    return found.select("file_name", "line_no", "rank", F.col("near_file_name").alias("nb_file_name"),
+                        F.col("near_line_no").alias("nb_line_no"), "distance")
 
 
 def cluster_points(spark: SparkSession, folder: str, k: int = 7, max_iter: int = 300,

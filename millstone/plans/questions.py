@@ -10,13 +10,13 @@ passed instead.
 from __future__ import annotations
 
 from pyspark.ml.feature import Word2Vec
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstone.functions.hashing import hash_unit
 from millstone.functions.text import normalize_text
 from millstone.operators import groups, models, neighbours, pairs
-from millstone.session import checkpoint_root, load_table, work_dir
+from millstone.session import load_table, work_dir
 
 DIM = 3
 
@@ -269,52 +269,20 @@ def duplicate_pair_classifier(spark: SparkSession, folder: str, vectors: DataFra
 def nearest_texts(spark: SparkSession, folder: str, vectors: DataFrame, k: int) -> DataFrame:
     """The k nearest index texts of every test question side, by cosine distance.
 
-    Index: distinct normalised texts of both sides of valid pairs.  Equal
-    vectors are searched once (queries) or cut to their k smallest texts
-    (index); zero vectors, at distance 1.0 from everything, are handled
-    apart from the grid.  Returns (test_id, side, query, rank, match, distance);
-    a query with no candidate gets rank 1 and a null match.
+    Index: distinct normalised texts of both sides of valid pairs; ties go to
+    the smaller text.  Word vectors may have any length; long ones are searched
+    approximately (see ``operators.neighbours``).  Returns (test_id, side,
+    query, rank, match, distance); a query with no candidate gets rank 1 and a
+    null match.
     """
-    docs = normalized_sides(spark, folder)
-    index = docs.select("text", "words").dropDuplicates(["text"])
-    index = pairs.embed(index.withColumn("_k", F.col("text")), vectors, ["_k"], dim=DIM).select(
-        F.col("_k").alias("match"), F.col("mean_vec").alias("iv"))
+    dim = pairs.vector_length(vectors)
+    index = normalized_sides(spark, folder).select("text", "words").dropDuplicates(["text"])
+    index = pairs.embed(index, vectors, ["text"], dim=dim).select(F.col("text").alias("row"), F.col("mean_vec").alias("v"))
     queries = test_sides(spark, folder)
-    qvec = pairs.embed(queries, vectors, ["test_id", "side"], dim=DIM).select("test_id", "side", F.col("mean_vec").alias("qv"))
-    queries = queries.select("test_id", "side", F.col("text").alias("query")).join(qvec, ["test_id", "side"])
-
-    checkpoint_root(spark)  # the grid levels are checkpointed
-    zero = lambda v: pairs.dot(v, v) == 0
-    idx_nz = neighbours.limit_per_site(index.where(~zero(F.col("iv"))), ["iv"], ["match"], k)
-    idx_nz = idx_nz.select("match", "iv", *[(F.col("iv")[i] / F.sqrt(pairs.dot(F.col("iv"), F.col("iv")))).alias(f"i{i}")
-                                           for i in range(DIM)]).cache()
-    zero_first = index.where(zero(F.col("iv"))).orderBy("match").limit(k).select(
-        "match", F.lit(1.0).alias("_d"))
-    all_first = index.orderBy("match").limit(k).select("match", F.lit(1.0).alias("_d"))
-
-    distinct_q = queries.where(~zero(F.col("qv"))).select("qv").distinct().select(
-        "qv", *[(F.col("qv")[i] / F.sqrt(pairs.dot(F.col("qv"), F.col("qv")))).alias(f"q{i}") for i in range(DIM)])
-    n = idx_nz.count()
-    h0 = neighbours.first_cell_size(n, neighbours.SPHERE_AREA, 2)
-    found = neighbours.grid_knn(
-        distinct_q, idx_nz, qkeys=["qv"], order=["match"], qcoords=[f"q{i}" for i in range(DIM)],
-        icoords=[f"i{i}" for i in range(DIM)], k=k,
-        distance=lambda: pairs.cosine_distance(F.col("qv"), F.col("iv")),
-        coord_distance=lambda d: F.sqrt(F.greatest(2 * d, F.lit(0.0))),
-        first_cell=h0, last_cell=4.0,
-        materialise=lambda df: df.checkpoint())
-    # zero index vectors are candidates at distance 1.0 for every query
-    cands = found.select("qv", "match", "_d").unionByName(
-        distinct_q.select("qv").crossJoin(F.broadcast(zero_first)))
-    w = Window.partitionBy("qv").orderBy("_d", "match")
-    best = cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    nz = queries.where(~zero(F.col("qv"))).join(best, "qv", "left")
-    zq = queries.where(zero(F.col("qv"))).crossJoin(F.broadcast(
-        all_first.withColumn("rank", F.row_number().over(Window.orderBy("match")))))
-    out = nz.select("test_id", "side", "query", "rank", "match", F.col("_d").alias("distance")).unionByName(
-        zq.select("test_id", "side", "query", "rank", "match", F.col("_d").alias("distance")))
-    return out.select("test_id", "side", "query", F.coalesce("rank", F.lit(1)).cast("int").alias("rank"),
-                      "match", "distance")
+    queries = queries.select("test_id", "side", F.col("text").alias("query")).join(
+        pairs.embed(queries, vectors, ["test_id", "side"], dim=dim).select("test_id", "side", F.col("mean_vec").alias("v")), ["test_id", "side"])
+    return neighbours.nearest_by_angle(spark, queries, index, k).select(
+        "test_id", "side", "query", F.col("rank").cast("int").alias("rank"), F.col("row").alias("match"), "distance")
 
 
 def match_test_questions(spark: SparkSession, folder: str, vectors: DataFrame | None = None,
@@ -337,7 +305,7 @@ def match_test_questions(spark: SparkSession, folder: str, vectors: DataFrame |
 
 def nearest_questions_approx(spark: SparkSession, folder: str, vectors: DataFrame | None = None,
                              k: int = 3) -> DataFrame:
-    """The 3 nearest known questions of every test question side, by grid blocking."""
+    """The 3 nearest known questions of every test question side, exact in fact."""
     near = nearest_texts(spark, folder, _vectors(spark, folder, vectors), k)
     return near.select("test_id", "side", "rank", "match", "distance")
 
