@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millstone.functions.numbers import NUMBER
+from millstone.operators import discriminant
 
 LINE_SCHEMA = "file_name string, arrival_ts timestamp, event_ts timestamp, line string"
 STRICT_NUMBER = rf"^{NUMBER}\z"
@@ -210,26 +211,44 @@ def start_alerts(spark: SparkSession, source: str, model_path: str, sink: str, c
             .foreachBatch(write).trigger(availableNow=True).start())
 
 
+def _totals_before(spark: SparkSession, path: str, batch_id: int) -> dict[float, discriminant.Totals]:
+    """The totals over all batches before ``batch_id``, as its predecessor left them."""
+    done = _files(spark, f"{path}/batch_id={batch_id - 1}/attempt=*/_SUCCESS")
+    return discriminant.from_rows(spark.read.parquet(done[0].rpartition("/")[0]).collect()) if done else {}
+
+
+def load_version(spark: SparkSession, path: str) -> tuple[list[float], float]:
+    """(weights, intercept) of a saved model version, over x0 and x1."""
+    row = spark.read.parquet(path).first()
+    return list(row.weights), row.intercept
+
+
 def start_retraining(spark: SparkSession, source: str, store: str, models_dir: str,
-                     checkpoint: str, files_per_trigger: int | None = 1,
-                     history: int | None = None) -> StreamingQuery:
-    """Store each micro-batch of valid lines, refit on what is stored, save a model version.
+                     checkpoint: str, files_per_trigger: int | None = 1) -> StreamingQuery:
+    """Store each micro-batch of valid lines, refit the model with them, save a model version.
+
+    A refit reads only the new lines: the totals of all earlier ones are kept
+    as a record of a few numbers (see ``operators.discriminant``), so a batch
+    costs the same after a year as on the first day, and the model is the one
+    that all lines at once would give.  There is no version before lines of
+    both labels have come.
 
-    Stored batches and model versions are keyed by batch id: a replayed
+    Stored batches, totals and model versions are keyed by batch id: a replayed
     batch adds a second attempt that readers ignore, and a version saved in
-    full is kept (see ``saved_models``).  ``history`` bounds the cost of a
-    refit to that many latest batches; by default it uses all of them.
+    full is kept (see ``saved_models``).
     """
-    lines = watch(spark, source, files_per_trigger)
+    lines, totals_dir = watch(spark, source, files_per_trigger), f"{models_dir}/totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        valid, _ = parse_lines(batch)
+        valid = parse_lines(batch)[0].cache()
         write_attempt(valid, store, batch_id)
-        seen = read_committed(spark, store, history)
-        if batch_id in saved_models(spark, models_dir) or seen.select("label").distinct().count() < 2:
+        seen = discriminant.merge(_totals_before(spark, totals_dir, batch_id), discriminant.count_totals(valid, ["x0", "x1"]))
+        valid.unpersist()
+        write_attempt(spark.createDataFrame(discriminant.to_rows(seen), discriminant.TOTALS), totals_dir, batch_id)
+        if batch_id in saved_models(spark, models_dir) or len(seen) < 2:
             return
         version = f"{models_dir}/v{batch_id:06d}/{uuid.uuid4().hex}"
-        fit_stream_model(seen, version)
+        spark.createDataFrame([discriminant.fit(seen)], "weights array<double>, intercept double").write.parquet(version)
         _mark_complete(spark, version)
 
     return (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)

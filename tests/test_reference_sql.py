@@ -10,7 +10,7 @@ CASES = [
     (stocks, "daily_average_price"), (stocks, "merge_tick_buckets"), (stocks, "tick_range_lookup"),
     (stocks, "export_import_tick_buckets"), (stocks, "replace_tick_buckets"),
     (stocks, "price_move_transitions"), (stocks, "market_daily_average"),
-    (stocks, "price_forecast_errors"), (stocks, "stock_price_move_forecast"), (ledger, "ledger_daily_value"),
+    (stocks, "price_forecast_errors"), (stocks, "hourly_price_bars"), (stocks, "refresh_tick_store"), (stocks, "stock_price_move_forecast"), (ledger, "ledger_daily_value"),
     (fraud, "fraud_class_balance"), (fraud, "scale_card_features"), (fraud, "card_examples"),
     (fraud, "score_roc_pr"), (fraud, "score_roc_curve"), (fraud, "threshold_confusion"),
     (fraud, "threshold_metrics"),

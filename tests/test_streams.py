@@ -2,9 +2,11 @@
 
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from millstone.streaming import txns
+from millstone.operators import discriminant
+from millstone.streaming import quality, txns
 
 
 def test_stream_parse_equals_batch(spark, sf_tiny):
@@ -48,13 +50,32 @@ def test_unfinished_attempts_are_ignored(spark):
     assert {r.batch_id for r in txns.read_committed(spark, sink, latest=2).collect()} == {1, 2}
 
 
-def test_retraining_saves_whole_models(spark, sf_tiny):
+def test_retraining_equals_a_fit_on_all_lines(spark, sf_tiny):
     root = tempfile.mkdtemp(prefix="millstone-retrain-")
-    spark.read.parquet(f"{sf_tiny}/txn_stream.parquet").repartition(2).write.parquet(f"{root}/in")
-    txns.start_retraining(spark, f"{root}/in", f"{root}/store", f"{root}/models", f"{root}/cp", history=1).awaitTermination()
+    table = spark.read.parquet(f"{sf_tiny}/txn_stream.parquet")
+    halves = table.randomSplit([1.0, 1.0], seed=4)
+    for half in halves:  # stopped and started again in between
+        half.repartition(2).write.mode("append").parquet(f"{root}/in")
+        txns.start_retraining(spark, f"{root}/in", f"{root}/store", f"{root}/models", f"{root}/cp").awaitTermination()
     saved = txns.saved_models(spark, f"{root}/models")
-    assert sorted(saved) == [0, 1]
-    assert txns.PipelineModel.load(saved[1]).stages[-1].numFeatures == 2
+    assert sorted(saved) == [0, 1, 2, 3]
+    weights, intercept = txns.load_version(spark, saved[3])
+    valid = txns.parse_lines(table)[0]
+    assert txns.read_committed(spark, f"{root}/store").count() == valid.count()
+    rows = np.array(valid.select("x0", "x1", "label").collect(), float)
+    x, yes = rows[:, :2], rows[:, 2] == 1
+    pooled = sum(np.cov(x[g].T, bias=True) * g.sum() for g in (yes, ~yes)) / len(x)
+    expected = np.linalg.solve(pooled, x[yes].mean(axis=0) - x[~yes].mean(axis=0))
+    assert np.allclose(weights, expected, rtol=1e-6)
+    assert np.isclose(intercept, np.log(yes.sum() / (~yes).sum()) - expected @ (x[yes].mean(axis=0) + x[~yes].mean(axis=0)) / 2, rtol=1e-6)
+
+
+def test_features_that_do_not_vary_get_no_weight(spark):
+    rows = spark.createDataFrame([(float(i), 3.0, float(i > 5)) for i in range(10)], "x double, y double, label double")
+    weights, intercept = discriminant.fit(discriminant.count_totals(rows, ["x", "y"]))
+    assert weights[0] > 0 and weights[1] == 0
+    scored = rows.withColumn("p", discriminant.probability(["x", "y"], weights, intercept)).collect()
+    assert all((r.p > 0.5) == (r.label == 1) for r in scored)
 
 
 def test_streamed_alerts_equal_batch_alerts(spark, sf_tiny):
@@ -75,3 +96,25 @@ def test_models_of_one_or_no_label(spark):
         "*", *(F.lit("2024-03-01 10:00:01").cast("timestamp").alias(c) for c in ("event_ts", "arrival_ts")))
     assert txns.alerts(line, txns.fit_stream_model(line.limit(0), f"{root}/none")).count() == 0
     assert {r.score for r in txns.alerts(line, txns.fit_stream_model(line, f"{root}/one")).collect()} == {1.0}
+
+
+def test_labels_that_arrive_later_are_matched_once(spark):
+    root = tempfile.mkdtemp(prefix="millstone-quality-")
+    at = lambda s: F.timestamp_seconds(F.lit(86_400) + F.col(s))
+    made_up = [(i, 1800 * i, 1800 * i + 7200 * (i % 20), i % 3 == 0) for i in range(120)]  # some labels come after 24 hours and more
+    txn = spark.createDataFrame(made_up, "txn_id long, s long, l long, fraud boolean")
+    predictions, labels = f"{root}/predictions", f"{root}/labels"
+    expected = {i for i, s, l, _ in made_up if l - s <= 86400}
+    for first in (0, 60):  # stopped and started again in between
+        part = txn.where((F.col("txn_id") >= first) & (F.col("txn_id") < first + 60))
+        (part.select("txn_id", at("s").alias("event_ts"), (F.col("txn_id") % 2).cast("int").alias("prediction"))
+         .coalesce(1).write.mode("append").parquet(predictions))
+        late = txn.where((F.col("l") >= first * 1800) & ((F.col("l") < 60 * 1800) | F.lit(first > 0)))
+        late.select("txn_id", at("l").alias("label_ts"), F.col("fraud").cast("int").alias("label")).coalesce(1).write.mode("append").parquet(labels)
+        quality.start_matching(spark, predictions, labels, f"{root}/matches", f"{root}/cp").awaitTermination()
+    found = quality.matches(spark, f"{root}/matches").collect()
+    assert sorted(r.txn_id for r in found) == sorted(expected)
+    assert all(r.label == (r.txn_id % 3 == 0) and r.prediction == r.txn_id % 2 for r in found)
+    hours = quality.hourly_quality(spark.read.schema(quality.PREDICTION).parquet(predictions), quality.matches(spark, f"{root}/matches")).collect()
+    assert all(r.txns == 2 == r.unlabelled + r.tp + r.fp + r.fn + r.tn for r in hours) and len(hours) == 60
+    assert sum(r.unlabelled for r in hours) == 120 - len(expected)
