@@ -23,7 +23,7 @@ ENGLISH_STOP_WORDS = (
 ).split()
 
 NOT_WORD_OR_SPACE = r"(?U)[^\s\p{L}\p{N}_]"
-WORD_RUN = r"[\p{L}\p{N}_]+"
+WORD_RUN = r"[\p{L}\p{Nd}_]+"
 
 
 def normalize_text(text: Column) -> Column:

@@ -32,9 +32,3 @@ def order_by_height(df: DataFrame, path: str, height: str = "height") -> str:
     (df.repartitionByRange(height).sortWithinPartitions(height)
      .write.parquet(path))
     return path
-
-
-def file_digests(files: DataFrame) -> DataFrame:
-    """(path, length, sha256) of whole-file records read with the binaryFile source."""
-    return files.select("path", F.col("length").cast("long").alias("length"),
-                        F.sha2(F.col("content"), 256).alias("sha256"))

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millstone.operators.joins import join_spread
+
 SENTENCE_END = r"[.!?]"
 SPACE = r"\s+"
 PERIOD = "."
@@ -78,11 +80,11 @@ def transition_probabilities(counts: DataFrame, state: list[str] | None = None)
     """n divided by the total of edges leaving the same state.
 
     Totals come from a map-side-combined aggregation joined back on the
-    state; a hot state (the period) is split by adaptive skew handling.
+    state; the edges of a hot state (the period) are dealt to several tasks.
     """
     state = state or ["src"]
     totals = counts.groupBy(*state).agg(F.sum("n").alias("_total"))
-    return counts.join(totals, state).select(
+    return join_spread(counts, totals, state).select(
         *counts.columns, (F.col("n") / F.col("_total")).alias("probability"))
 
 
@@ -216,7 +218,7 @@ def smooth(edges: DataFrame, vocabulary_size: DataFrame, lam: float = 1.0) -> Da
     totals = edges.groupBy("src").agg(F.sum("n").alias("_total"))
     lamc = F.lit(float(lam))
     denom = F.col("_total") + lamc * F.col("V")
-    return (edges.join(totals, "src").crossJoin(F.broadcast(vocabulary_size))
+    return (join_spread(edges, totals, "src").crossJoin(F.broadcast(vocabulary_size))
             .select("src", "dst", "n", ((F.col("n") + lamc) / denom).alias("smoothed"),
                     (lamc / denom).alias("unseen")))
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 SPREAD = 16
 
 
-def join_spread(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", spread: int = SPREAD) -> DataFrame:
-    """Join ``rows`` with a table of one row per key, each key's rows dealt to ``spread`` tasks.
+def join_spread(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner", spread: int = SPREAD) -> DataFrame:
+    """Join ``rows`` with a table of one row per key (one column or several), each key's rows dealt to ``spread`` tasks.
 
     Adaptive execution does not split a hot key when the table comes straight
     from an aggregation, as word counts do.  Here every row draws one of
@@ -18,4 +18,4 @@ def join_spread(rows: DataFrame, table: DataFrame, key: str, how: str = "inner",
     """
     dealt = rows.withColumn("_place", F.pmod(F.xxhash64(*rows.columns), F.lit(spread)))
     copies = table.withColumn("_place", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))))
-    return dealt.join(copies, [key, "_place"], how).drop("_place")
+    return dealt.join(copies, [*([key] if isinstance(key, str) else key), "_place"], how).drop("_place")

@@ -77,10 +77,7 @@ def positive_score(model: Transformer) -> Column:
     return F.col("prediction").cast("double")
 
 
-def fit_and_score(estimator, train: DataFrame, test: DataFrame, stages: list | None = None,
-                  keep: list[str] | None = None) -> DataFrame:
-    """Fit ``stages + [estimator]`` on train; return test rows with ``score``."""
-    model = Pipeline(stages=[*(stages or []), estimator]).fit(train)
-    out = model.transform(test)
-    return out.select(*(keep or []), "label", positive_score(model).alias("score"),
-                      F.col("prediction"))
+def usable_features(rows: DataFrame, feature: str, keep_zero: bool = True) -> DataFrame:
+    """Rows whose ``feature`` is a number and not negative; without ``keep_zero``, above 0."""
+    value = F.col(feature)
+    return rows.where(value.isNotNull() & ~F.isnan(value) & ((value >= 0) if keep_zero else (value > 0)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millstone.operators import blocks as ops
 from millstone.session import load_table, work_dir
-from millstone.sources.files import read_whole_files
+from millstone.sources.files import file_digests
 
 
 def group_block_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,8 +24,7 @@ def order_blocks(spark: SparkSession, folder: str, out_dir: str | None = None) -
 
 def ingest_block_file_folder(spark: SparkSession, path: str) -> DataFrame:
     """Height (from '<height>.blk'), byte length and SHA-256 of every block file."""
-    files = read_whole_files(spark, path, "*.blk")
-    return ops.file_digests(files).select(
+    return file_digests(spark, path, "*.blk").select(
         F.regexp_extract("path", r"([0-9]+)\.blk$", 1).cast("long").alias("height"), "length", "sha256")
 
 

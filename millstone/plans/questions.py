@@ -236,8 +236,7 @@ def duplicate_pair_classifier(spark: SparkSession, folder: str, vectors: DataFra
     def run(task):
         set_name, model_name = task
         cols = sets[set_name]
-        first = F.col(cols[0])
-        data = feats.where(~F.isnan(first) & (first >= 0)).withColumn("label", F.col("label").cast("double"))
+        data = models.usable_features(feats, cols[0]).withColumn("label", F.col("label").cast("double"))
         # Features differ in size by orders of magnitude, which gradient methods can't take.
         scaled = model_name in ("logistic", "neural_net")
         stages = [VectorAssembler(inputCols=cols, outputCol="_raw" if scaled else "features")]

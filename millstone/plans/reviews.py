@@ -212,7 +212,7 @@ def _clean_sql() -> str:
     return r"""
 WITH once AS (SELECT DISTINCT * FROM reviews),
 v AS (SELECT review_id, CAST(score AS DOUBLE) AS score, CASE WHEN CAST(score AS DOUBLE) > 5 THEN 1 ELSE 0 END AS label,
-             array_to_string(list_filter(regexp_extract_all(lower(text), '[\p{L}\p{N}_]+'),
+             array_to_string(list_filter(regexp_extract_all(lower(text), '[\p{L}\p{Nd}_]+'),
                                          lambda t: NOT list_contains([""" + stops + r"""], t)), ' ') AS tokens
       FROM once WHERE regexp_full_match(score, '[0-9]+') AND regexp_matches(text, '\S')),
 tf AS (SELECT review_id, term, count(*) AS tf FROM (SELECT review_id, unnest(string_split(tokens, ' ')) AS term FROM v)
