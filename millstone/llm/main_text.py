@@ -21,17 +21,21 @@ from millstone.session import load_table
 
 #: Quoted values are read to their closing quote; one that is never closed is read like plain attributes.
 TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^<>])*+)>|<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)""", re.S)
-#: Elements whose content is no text of the page, up to their end tag.
-RAW = {"script", "style", "textarea", "title", "noscript", "template", "svg", "iframe"}
-VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
-#: Elements that run on in a line; all others begin a block.
-INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
-          "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "img", "wbr", "br"}
-ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
+#: Elements whose content is no text of the page, up to their end tag, or up to the end of the page.
+RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
+#: Controls and graphics within a line, which are passed over if they are closed.
+PASSED = {"button", "select", "datalist", "svg", "canvas", "audio", "video", "object"}
+#: Elements that begin a block; all others, unknown ones too, run on in a line.
+BLOCK = {"html", "body", "address", "article", "aside", "blockquote", "caption", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt",
+         "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "legend", "li",
+         "main", "menu", "nav", "ol", "optgroup", "option", "p", "pre", "search", "section", "summary", "table", "tbody", "td", "tfoot", "th",
+         "thead", "tr", "ul"}
+ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "search"}
 ATTRIBUTE = re.compile(r"""[^\s=/"'<>]+\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""")
 HINTS = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|"""
                    r"""comments?|disqus|sidebar|menu|nav\w*|breadcrumbs?|footer|masthead|share|social|related|newsletter|subscribe|complementary)(?![a-z])""", re.I)
 HEADING = re.compile("h[1-6]")
+UNSEEN = re.compile(r"""hidden(?:\s*=|\Z)|style\s*=.*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I | re.S)
 #: Neighbours of the best element are kept from this share of its points.
 NEIGHBOUR = 0.2
 
@@ -76,6 +80,23 @@ def hide_surroundings(elements: list[Element], blocks: list[tuple[Element, str]]
         e.hidden = e.hidden or bool(e.parent and e.parent.hidden) or e.hinted and e.tag not in ("article", "main") and id(e) not in around and not most
 
 
+def unseen(attributes: str) -> bool:
+    """Whether an element's attributes hide it from readers."""
+    if not re.search("hidden|none", attributes, re.I):
+        return False
+    return any(UNSEEN.match(a[0]) for a in ATTRIBUTE.finditer(attributes)) or "hidden" in ATTRIBUTE.sub(" ", attributes).lower().split()
+
+
+def end_of(page: str, name: str, place: int) -> int | None:
+    """Where the element ``name`` that was opened before ``place`` ends, elements of its kind within it included."""
+    depth = 1
+    for tag in re.compile(rf"<(/?){re.escape(name)}(?![\w:-])[^>]*>", re.I).finditer(page, place):
+        depth += -1 if tag[1] else not tag[0].endswith("/>")
+        if not depth:
+            return tag.end()
+    return None
+
+
 def main_text(page: str) -> str:
     """The article's blocks in page order, one per line; empty if there is none."""
     root = at = Element("", None, False)
@@ -108,10 +129,19 @@ def main_text(page: str) -> str:
         place, name = tag.end(), (tag[2] or "").lower()
         if not name:
             continue
-        if name in INLINE:
-            links = max(0, links + (-1 if tag[1] else 1)) if name == "a" else links
+        if name in RAW:
+            if not tag[1] and not tag[3].endswith("/"):
+                end = re.compile(rf"</{name}\s*>", re.I).search(page, place)
+                place = end.end() if end else len(page)
+            continue
+        if name not in BLOCK:
             if name == "br":
                 parts.append(" ")
+            elif name == "a":
+                links = max(0, links + (-1 if tag[1] else 1))
+            if not tag[1] and not tag[3].endswith("/") and (name in PASSED or unseen(tag[3])) and (end := end_of(page, name, place)):
+                place = end
+                links -= name == "a"
             continue
         end_block()
         links = 0
@@ -123,17 +153,13 @@ def main_text(page: str) -> str:
                 open_tags[name] -= 1
                 at = at.parent
             continue
-        if name in RAW:
-            if not tag[3].endswith("/"):
-                end = re.compile(rf"</{name}\s*>", re.I).search(page, place)
-                place = end.end() if end else len(page)
-            continue
         if at.tag == "p" or at.tag == name and name in ("li", "td", "th", "tr", "option", "dt", "dd"):
             open_tags[at.tag] -= 1
             at = at.parent
-        if name in VOID:
+        if name == "hr":
             continue
         hidden = at.hidden or name in ASIDE or name == "header" and not (open_tags.get("article") or open_tags.get("main"))
+        hidden = hidden or name not in ("html", "body") and unseen(tag[3])
         at = Element(name, at, hidden, name not in ("html", "body") and any(HINTS.match(a[0]) for a in ATTRIBUTE.finditer(tag[3])))
         elements.append(at)
         open_tags[name] = open_tags.get(name, 0) + 1
@@ -183,7 +209,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Per row of ``pages``: page_id, url and text, from the whole html.
 
     Character references are decoded and white space inside a block becomes
-    one space.  Null or empty html, or a page without text, gives an empty text.
+    one space.  Icons, controls and hidden elements within a paragraph are left
+    out without parting it.  Null or empty html, or a page without text, gives an empty text.
     """
     rows = pages.select("page_id", "url", F.coalesce(F.col("html").cast("string"), F.lit("")).alias("text"))
 

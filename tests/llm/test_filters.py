@@ -29,16 +29,48 @@ def test_changed_items_are_found(spark):
              7: "yes or no", 8: item[:50]}
     docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, item_id int")
     items = spark.createDataFrame([(10, item), (11, "Yes!"), (12, None), (13, "")], "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(1, 10), (2, 10), (6, 11)}
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(1, 10), (2, 10), (6, 11), (7, 11)}
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items, least_words=3).collect()} == {(1, 10), (2, 10), (6, 11)}
     assert {r.doc_id for r in without_leaks(docs, items).collect()} == {3, 4, 5, 7, 8}
     assert find_leaks(docs, items.limit(0)).count() == 0 and find_leaks(docs.limit(0), items).count() == 0
 
 
 def test_short_items_are_found_as_whole_words():
-    items = Items([(1, "Who wrote War and Peace?"), (2, "Is it so?"), (3, "Yes, sure")])
+    items = Items([(1, "Who wrote War and Peace?"), (2, "Is it so?"), (3, "Yes, sure")], least_words=3)
     texts = {"Quiz: who wrote 'War and Peace'? Tolstoy.": {1}, "who wrote war and peaceful": set(), "this is it sodium": set(), "is it so": {2},
              "This it so; is it so": {2}, "yes sure": {3}, "well, yes, sure": set()}
     assert {t: {i for i, _ in items.matches(t)} for t in texts} == texts
+    items = Items([(1, "Mitochondrial DNA"), (2, "42")])
+    texts = {"It is mitochondrial-DNA, she said": {1}, "mitochondrial dnas": set(), "Of 42 answers": {2}, "142 or 420": set(), "42": {2}}
+    assert {t: {i for i, _ in items.matches(t)} for t in texts} == texts
+
+
+def test_leaks_against_comparing_every_place(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abc", k=rng.randint(1, 6)))
+    items = [" ".join(word() for _ in range(n)) for n in (1, 2, 4, 8, 12, 16, 30)]
+    texts = []
+    for _ in range(60):
+        inside = list(rng.choice(items))
+        for _ in range(rng.randint(0, 5)):
+            inside[rng.randrange(len(inside))] = rng.choice("abcd")
+        texts.append(f"{word()} {word()} {''.join(inside)} {word()}")
+    expected = set()
+    for i, text in enumerate(texts):
+        for j, item in enumerate(items):
+            if len(item) < 25:
+                found = f" {item} " in f" {text} "
+            else:
+                row = [0] * (len(text) + 1)  # fewest edits that turn the item's start into text ending here
+                for a, c in enumerate(item, 1):
+                    new = [a]
+                    for b, t in enumerate(text, 1):
+                        new.append(min(row[b] + 1, new[-1] + 1, row[b - 1] + (c != t)))
+                    row = new
+                found = min(row) <= int(len(item) * 0.05)
+            expected |= {(i, j)} if found else set()
+    tables = [spark.createDataFrame(list(enumerate(t)) + [(None, None)], f"{c} long, text string") for c, t in (("doc_id", texts), ("item_id", items))]
+    assert {(r.doc_id, r.item_id) for r in find_leaks(*tables).collect()} == expected and len(expected) > 40
 
 
 def test_shards_are_even_and_hold_every_row(spark):
@@ -74,6 +106,18 @@ def test_article_without_its_surroundings(spark):
     assert [r.text for r in extract_main_text(pages).collect()] == ["", ""]
 
 
+def test_paragraphs_stay_whole():
+    long = "This sentence, which is long enough, belongs to the article"
+    for mark in ("<svg viewBox='0 0 1 1'><path d='M0'/><text>no</text></svg>", "<script>x = '<p>'</script>", "<button>Buy</button>", "<meta itemprop=x>",
+                 "<my-icon>", "<svg/>", "<span hidden>no</span>", "<span style='display: none'>no <span>no</span> no</span>", "<select><option>1</select>",
+                 "<video src=x>no video</video>", "<!-- no -->"):
+        page = f"<body><article><p>{long}</p><p>Rated {mark} five stars, says {long}</p></article></body>"
+        assert main_text(page) == f"{long}\nRated five stars, says {long}", mark
+    for attribute in ("hidden", "hidden=''", "style='color: red; display:none'", 'class=x style="visibility : hidden"'):
+        assert main_text(f"<body><article><p>{long}</p><p {attribute}>{long} no</p><div {attribute}><p>{long} no</p></div></article></body>") == long
+    assert main_text(f"<body><article><p class='overflow-hidden hidden-xs' title='none hidden'>{long}</p></article></body>") == long
+
+
 def test_long_attribute_values_are_no_text():
     long = "This sentence, which is long enough, belongs to the article"
     value = "<div class=share><p>Markup in a value, which is no text of the page</p></div> > " * 200
