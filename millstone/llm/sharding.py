@@ -1,15 +1,10 @@
-"""A random shuffle of all rows into shards whose sizes differ by one at most, uniform up to 500 million rows.
+"""A uniform random shuffle of all rows into shards whose sizes differ by one at most.
 
 How many rows go from each input partition to each shard is drawn first, as
 one random matrix: its rows add up to the partitions' sizes and its columns to
 the shards', with exactly the odds that a shuffle of all rows would give
 (multivariate hypergeometric).  Each partition then deals out its own rows in
 random order, and each shard puts what it gets in random order again.
-
-With more rows, neighbouring partitions form strata of about 500 million rows,
-and each stratum is split evenly over the shards.  Shard sizes stay exact and
-every row is as likely to reach one shard as another, but how many rows of a
-stratum a shard gets no longer varies as in a uniform shuffle.
 """
 
 from __future__ import annotations
@@ -25,26 +20,40 @@ SHARDS = 16
 SEED = 20_240
 #: Rows of a shard that are put in order together.
 ORDERED_TOGETHER = 200_000
-#: The shuffle is uniform up to this many rows; more are dealt out in strata of this size, each evenly.
-STRATUM = 500_000_000
+
+
+def hypergeometric(rng: np.random.Generator, good: int, bad: int, sample: int) -> int:
+    """How many of ``sample`` rows, drawn from good + bad ones, are good; numbers of any size.
+
+    All counts whose odds a double can tell from zero lie within twelve standard
+    deviations of the mean.  Their odds follow from one another by a ratio, and
+    a random number picks one.
+    """
+    total = good + bad
+    if not total or not sample:
+        return 0
+    mean = sample * good / total
+    spread = 12 * (mean * bad / total * (total - sample) / max(1, total - 1)) ** 0.5 + 40
+    low, high = max(0, sample - bad, int(mean - spread)), min(good, sample, int(mean + spread))
+    k = np.arange(low, high, dtype=float)
+    odds = np.r_[0.0, np.cumsum(np.log((good - k) / (k + 1)) + np.log((sample - k) / (bad - sample + k + 1)))]
+    below = np.cumsum(np.exp(odds - odds.max()))
+    return low + min(len(k), int(np.searchsorted(below, rng.random() * below[-1], side="right")))
 
 
 def communication_matrix(sizes: list[int], shards: int, seed: int) -> np.ndarray:
     """Rows that each partition sends to each shard."""
-    rng, out, dealt, at = np.random.default_rng(seed), [], 0, 0
-    while at < len(sizes):
-        last, rows = at, 0
-        while last < len(sizes) and (rows + sizes[last] <= STRATUM or last == at):
-            rows += sizes[last]
-            last += 1
-        # Shards take turns with the rows left over, over all strata.
-        room = (dealt + rows + np.arange(shards)) // shards - (dealt + np.arange(shards)) // shards
-        dealt += rows
-        for n in sizes[at:last]:
-            out.append(rng.multivariate_hypergeometric(room, n, method="marginals"))
-            room = room - out[-1]
-        at = last
-    return np.array(out, np.int64).reshape(-1, shards)
+    rng, total = np.random.default_rng(seed), sum(sizes)
+    room = [(total + s) // shards for s in range(shards)]
+    out = np.zeros((len(sizes), shards), np.int64)
+    for row, left in zip(out, sizes):
+        others = sum(room)
+        for s in range(shards):
+            others -= room[s]
+            row[s] = hypergeometric(rng, room[s], others, left)
+            left -= int(row[s])
+            room[s] -= int(row[s])
+    return out
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from millstone.session import load_table
 
 WORD = re.compile(r"[a-z0-9]+")
+ALONE = "word:"
 LOWER = {c: c + 32 for c in range(65, 91)}
 
 
@@ -26,26 +28,41 @@ class Rule:
     """``example.org/en/`` fits that host, its subdomains, and paths that begin so.
 
     Without a slash any path will do.  In the host, ``*`` stands for any characters.
+    ``word:bets`` fits hosts in which that word stands alone, as in ``free-bets.net``.
     """
 
     pattern: str
     verdict: str
 
     def regex(self) -> re.Pattern:
+        if self.pattern.startswith(ALONE):
+            return re.compile(rf"(?:[^/]*[^a-z0-9/])?{re.escape(self.pattern[len(ALONE):])}(?![a-z0-9])")
         host, slash, path = self.pattern.partition("/")
         host = "[^/]*".join(map(re.escape, host.split("*")))
         return re.compile(rf"(?:[^/]*\.)?{host}" + (re.escape(slash + path) if slash else "(?=/|$)"))
 
     def words(self) -> list[str]:
         """Words that stand whole in every address the rule fits."""
-        text = f" {self.pattern.lower()}" + ("*" if "/" in self.pattern else " ")
+        text = f" {self.pattern.lower().removeprefix(ALONE)}" + ("*" if "/" in self.pattern else " ")
         return [m[0] for m in WORD.finditer(text) if "*" not in (text[m.start() - 1], text[m.end()])]
 
 
 RULES = [Rule("org/", "allow"), Rule("example.org/es/", "block"), Rule("example.org/en/1", "block"),
          Rule("com/fr/", "allow"), Rule("com/de/", "block")]
-#: For what RULES leave open: host names that say what they push.
-UNWANTED = [Rule(p, "block") for p in ("casino-*", "spam-*", "adult-*", "ads-*", "*-pills.*", "*-bets.*")]
+#: For what RULES leave open: words in host names that say what they push (gambling, sex, drugs, loans, pirated goods, advertising).
+UNWANTED = [Rule(f"{ALONE}{w}", "block") for w in (
+    "casino casinos poker slots jackpot roulette blackjack bet bets betting sportsbet bingo lottery adult porn porno xxx sex sexcam camgirls escort escorts "
+    "hentai nude pill pills viagra cialis levitra steroids payday fastcash replica replicas warez keygen cracks torrent torrents spam ads ad adserver "
+    "adservice popunder clickfarm").split()]
+
+
+def read_rules(table: DataFrame) -> list[Rule]:
+    """Rules from a table with columns pattern and verdict (allow or block); null ones are left out.
+
+    Every task holds all rules, a few hundred bytes each.
+    """
+    rows = table.select("pattern", "verdict").where("pattern IS NOT NULL AND verdict IN ('allow', 'block')").distinct()
+    return [Rule(r.pattern, r.verdict) for r in rows.orderBy("pattern", "verdict").collect()]
 
 
 def split_url(url: str | None) -> tuple[str, str]:
@@ -88,13 +105,13 @@ def judge_urls(pages: DataFrame, rules: list[Rule], otherwise: list[Rule] = (),
         filed[min(rule.words(), key=lambda w: (often[w], w), default="")].append((place, own, rule))
 
     def judge(batches):
-        tests = {rule: rule.regex() for *_, rule in ranked}
+        test = cache(Rule.regex)  # a rule is compiled when an address first leads to it
         for batch in batches:
             out = []
             for url in batch.column("url").to_pylist():
                 host, path = split_url(url)
                 found = sorted((x for w in ({""} | words_of(host, path)) & filed.keys() for x in filed[w]), key=lambda x: x[0])
-                best = next((x for x in found if tests[x[2]].match(host + path)), None)
+                best = next((x for x in found if test(x[2]).match(host + path)), None)
                 out.append((host, path, best[2].pattern if best and not best[1] else None, best[2].verdict if best else "allow"))
             columns = zip(*out) if out else [()] * 4
             yield pa.RecordBatch.from_arrays([batch.column("key")] + [pa.array(c, pa.string()) for c in columns],
@@ -104,6 +121,6 @@ def judge_urls(pages: DataFrame, rules: list[Rule], otherwise: list[Rule] = (),
     return rows.mapInArrow(judge, f"key {kind}, host string, path string, rule string, verdict string").withColumnRenamed("key", key)
 
 
-def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block the address of every page."""
-    return judge_urls(load_table(spark, folder, "pages"), RULES, UNWANTED)
+def page_verdicts(spark: SparkSession, folder: str, otherwise: list[Rule] | None = None) -> DataFrame:
+    """Allow or block the address of every page; ``otherwise`` replaces the rules for unwanted hosts."""
+    return judge_urls(load_table(spark, folder, "pages"), RULES, UNWANTED if otherwise is None else otherwise)

@@ -1,11 +1,14 @@
 import random
 from collections import Counter
+from math import comb
+
+import numpy as np
 
 from millstone.llm.decontamination import Items, best_match, find_leaks, without_leaks
 from millstone.llm.line_labels import base_measures, judge_lines
 from millstone.llm.main_text import extract_main_text, main_text
-from millstone.llm.sharding import shuffle_into_shards
-from millstone.llm.url_rules import RULES, UNWANTED, judge_urls
+from millstone.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards
+from millstone.llm.url_rules import RULES, UNWANTED, judge_urls, read_rules
 
 # All texts, pages and labels are made up for these tests.
 
@@ -94,6 +97,41 @@ def test_longest_rule_decides(spark):
                    10: ("x.net", "/de/", None, "allow"), 11: ("b.com", "", None, "allow")}
 
 
+def test_thousands_of_rules_like_trying_each(spark):
+    rng = random.Random(12)
+    name = lambda: "".join(rng.choices("abcd", k=rng.randint(1, 3)))
+    host = lambda: rng.choice([".", "-"]).join(name() for _ in range(rng.randint(1, 3)))
+    made = [(rng.choice([host(), f"{host()}/{name()}", f"{host()}/", f"word:{name()}", f"*{host()}", f"{host()}*/{name()}"]), rng.choice(["allow", "block"]))
+            for _ in range(3000)]
+    rules = read_rules(spark.createDataFrame(made + [(None, "allow"), ("x.y", None), ("x.z", "maybe")], "pattern string, verdict string"))
+    assert len(rules) == len(set(made))
+    urls = [f"http://{host()}.{name()}/{name()}/{name()}" for _ in range(400)]
+    urls += urls[:50]
+    pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, rule string")
+    got = {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, rules).collect()}
+    tests = [(r, r.regex()) for r in sorted(rules, key=lambda r: -len(r.pattern))]
+    for i, url in enumerate(urls):
+        first = next((r for r, t in tests if t.match(url[len("http://"):])), None)
+        assert got[i] == ((first.pattern, first.verdict) if first else (None, "allow"))
+    assert sum(r is None for r, _ in got.values()) < 200 and judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_counts_per_shard_follow_the_law():
+    rng = np.random.default_rng(4)
+    for good, bad, sample in [(7, 5, 6), (40, 400, 30), (3, 0, 2), (0, 9, 4), (500, 500, 1000)]:
+        draws = np.array([hypergeometric(rng, good, bad, sample) for _ in range(4000)])
+        odds = np.array([comb(good, k) * comb(bad, sample - k) / comb(good + bad, sample) for k in range(sample + 1)])
+        assert np.abs(np.bincount(draws, minlength=sample + 1) / 4000 - odds).max() < 0.04
+    sizes = [10 ** 10, 3, 0, 2 * 10 ** 9 + 1]
+    matrices = np.array([communication_matrix(sizes, 16, seed) for seed in range(40)])
+    assert (matrices >= 0).all() and (matrices.sum(axis=2) == sizes).all()
+    columns = matrices.sum(axis=1)
+    assert (columns.max(axis=1) - columns.min(axis=1) <= 1).all()
+    total = sum(sizes)
+    expected = (sizes[3] / 16 * (15 / 16) * (1 - sizes[3] / total)) ** 0.5
+    assert 0.85 < matrices[:, 3].std() / expected < 1.15
+
+
 def test_article_without_its_surroundings(spark):
     long = "This sentence, which is long enough, belongs to the article &amp; stays"
     page = (f"<html><head><title>T</title><style>p{{}}</style></head><body><nav><a href='/'>Home</a></nav><div class='cookie-notice'>{long}</div>"
