@@ -33,6 +33,14 @@ def clean_reviews(reviews: DataFrame, stop_words: list[str] | None = None) -> tu
     return clean, quarantine
 
 
+def unrated_reviews(reviews: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
+    """(review_id, tokens) of reviews with a text but without a valid score, as ``clean_reviews`` sees both."""
+    score_ok = F.coalesce(F.col("score").rlike(r"^[0-9]+\z"), F.lit(False))
+    text_ok = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    return reviews.dropDuplicates(["review_id"]).where(~score_ok & text_ok).select(
+        "review_id", F.array_join(word_runs(F.col("text"), stop_words), " ").alias("tokens"))
+
+
 def term_counts(docs: DataFrame, key: str = "review_id", tokens: str = "tokens",
                 min_chars: int = 1) -> DataFrame:
     """(key, term, tf) from space-joined token strings."""

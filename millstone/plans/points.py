@@ -64,7 +64,7 @@ def cluster_points(spark: SparkSession, folder: str, k: int = 7, max_iter: int =
                    restarts: int = 10, out_dir: str | None = None) -> DataFrame:
     """Best of 10 k-means restarts with 7 centres; one row per centre with its size."""
     pts = valid_points(spark, folder).select("x", "y").cache()
-    centres, cost = clustering.fit_kmeans(pts, k, max_iter=max_iter, restarts=restarts)
+    centres, cost = clustering.fit_kmeans_curve(pts, [k], restarts=restarts, passes=max_iter)[k]
     path = out_dir or work_dir(spark, "cluster_points")
     clustering.save_centres(spark, centres, f"{path}/model")
     sizes = clustering.assign_clusters(pts, centres).groupBy("centre").agg(F.count(F.lit(1)).alias("size"))
@@ -80,7 +80,7 @@ def cluster_points(spark: SparkSession, folder: str, k: int = 7, max_iter: int =
 def points_cost_curve(spark: SparkSession, folder: str, ks: list[int] | None = None,
                       restarts: int = 10) -> DataFrame:
     """K-means cost for each k from 1 to 14 on the same points."""
-    fits = clustering.fit_kmeans_many(valid_points(spark, folder), ks or list(range(1, 15)), restarts=restarts)
+    fits = clustering.fit_kmeans_curve(valid_points(spark, folder), ks or list(range(1, 15)), restarts=restarts)
     return spark.createDataFrame([(k, cost) for k, (_, cost) in sorted(fits.items())], "k int, cost double")
 
 
@@ -89,10 +89,10 @@ def select_clusters(spark: SparkSession, folder: str, max_k: int = 30, ratio: fl
     """Elbow of the cost curve on a 30% sample, then that k fitted on all points."""
     pts = valid_points(spark, folder)
     u = hash_unit(F.lit("7:"), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
-    fits = clustering.fit_kmeans_many(pts.where(u < 0.3), list(range(1, max_k + 1)), restarts=restarts)
+    fits = clustering.fit_kmeans_curve(pts.where(u < 0.3), list(range(1, max_k + 1)), restarts=restarts)
     costs = {k: cost for k, (_, cost) in fits.items()}
     chosen = clustering.elbow(costs, ratio)
-    _, full = clustering.fit_kmeans(pts, chosen, restarts=restarts)
+    _, full = clustering.fit_kmeans_curve(pts, [chosen], restarts=restarts)[chosen]
     rows = [(k, c, k == chosen, full if k == chosen else None) for k, c in sorted(costs.items())]
     return spark.createDataFrame(rows, "k int, sample_cost double, chosen boolean, full_cost double")
 

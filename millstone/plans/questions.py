@@ -10,6 +10,7 @@ passed instead.
 from __future__ import annotations
 
 from pyspark.ml.feature import Word2Vec
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,7 +149,6 @@ def fit_word_vectors(docs: DataFrame, size: int = DIM, window: int = 20, min_cou
     """
     model = Word2Vec(vectorSize=size, windowSize=window, minCount=min_count, seed=seed,
                      numPartitions=partitions, inputCol=words, outputCol="_vec").fit(docs.select(words))
-    from pyspark.ml.functions import vector_to_array
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
@@ -207,6 +207,46 @@ def pair_features(spark: SparkSession, folder: str, vectors: DataFrame | None =
         F.col("is_duplicate_1").cast("int").alias("label"))
 
 
+def _weighted_features(docs: DataFrame, weights: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
+    """(key, h, g) as in ``pair_features`` for both sides (key, side, words) of each pair; one side alone gives nulls."""
+    summed = pairs.embed(docs, vectors, [key, "side"], dim=pairs.vector_length(vectors), weights=weights).select(key, "side", F.col("sum_vec").alias("v"))
+    side = lambda c, s: F.any_value(F.when(F.col("side") == s, F.col(c)), ignoreNulls=True)
+    wide = docs.select(key, "side", "words").join(summed, [key, "side"]).groupBy(key).agg(
+        *[side(c, s).alias(f"{c}{s}") for c in ("v", "words") for s in (1, 2)])
+    both = F.col("v1").isNotNull() & F.col("v2").isNotNull()
+    return wide.select(key, F.when(both, pairs.cosine_distance(F.col("v1"), F.col("v2"))).alias("h"),
+                       F.when(both, pairs.jaccard(F.col("words1"), F.col("words2"))).alias("g"))
+
+
+def predict_question_duplicates(spark: SparkSession, folder: str, vectors: DataFrame | None = None) -> DataFrame:
+    """For every unlabelled pair whether both questions ask the same, by a forest that learns from all labelled pairs.
+
+    The features are the cosine of the rarity-weighted sums of word vectors and
+    the Jaccard similarity of the words.  A pair with a missing or blank
+    question gets nulls.  Labelled pairs of one kind only give that answer.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    docs, vecs = normalized_sides(spark, folder), _vectors(spark, folder, vectors)
+    weights = pairs.rarity_weights(docs, "words")
+    labels = docs.where("side = 1").select("id", F.col("is_duplicate").cast("double").alias("label"))
+    path = work_dir(spark, "duplicate_features")
+    _weighted_features(docs, weights, vecs, "id").join(labels, "id").write.parquet(path)
+    train = spark.read.parquet(path)
+    if train.isEmpty():
+        train = spark.createDataFrame([(0, 1.0, 0.0, 0.0)], "id long, h double, g double, label double")
+    both = {"ml_attr": {"type": "nominal", "num_vals": 2}}  # the labels there may be only one of
+    model = Pipeline(stages=[VectorAssembler(inputCols=["h", "g"], outputCol="features"), models.forest(20, 10, 32)]).fit(
+        train.withColumn("label", F.col("label").alias("label", metadata=both)))
+    tests = load_table(spark, folder, "question_tests")
+    filled = [F.coalesce(F.col(c).rlike(r"\S"), F.lit(False)) for c in ("question1", "question2")]
+    asked = tests.where(filled[0] & filled[1]).select("test_id")
+    features = _weighted_features(test_sides(spark, folder).join(asked, "test_id", "left_semi"), weights, vecs, "test_id")
+    scored = model.transform(features).select("test_id", (1 - F.col("h")).alias("cosine"), F.col("g").alias("jaccard"),
+                                              vector_to_array("probability")[1].alias("probability"))
+    return tests.select("test_id").join(scored, "test_id", "left").withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+
+
 FEATURE_SETS = {**{s: [s.lower()] for s in "ABCDEFGHIJK"},
                 "L": ["h", "g"], "M": ["i", "g"], "N": ["j", "g"], "O": ["k", "g"]}
 

@@ -65,6 +65,41 @@ def review_hashed_counts(spark: SparkSession, folder: str, buckets: int = 1 << 2
     return ops.hashed_counts(cleaned(spark, folder)[0], buckets=buckets)
 
 
+def sentiment_pipeline(min_doc_freq: int = 50) -> Pipeline:
+    """Count vectoriser, IDF and naive Bayes on the column ``terms``."""
+    return Pipeline(stages=[
+        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=(1 << 31) - 1,
+                        minDF=float(min_doc_freq)),  # rarer terms would weigh 0
+        IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq),
+        NaiveBayes(smoothing=1.0, modelType="multinomial")])
+
+
+def product_sentiment(spark: SparkSession, folder: str, min_doc_freq: int = 50) -> DataFrame:
+    """Share of positive reviews per product; reviews with a text but no usable score are judged by the sentiment model.
+
+    The model learns from all rated reviews.  If these are of one kind, or no
+    term is frequent enough to learn from, the more frequent kind is predicted.
+    """
+    raw = raw_reviews(spark, folder).distinct()
+    terms = lambda df: df.withColumn("terms", F.filter(F.split("tokens", " "), lambda t: t != ""))
+    products = raw.select("review_id", "product_id").dropDuplicates(["review_id"])
+    rated = terms(ops.clean_reviews(raw)[0]).select("review_id", "terms", F.col("label").cast("double").alias("label")).cache()
+    unrated = terms(ops.unrated_reviews(raw)).select("review_id", "terms")
+    kinds = {r.label: r["count"] for r in rated.groupBy("label").count().collect()}
+    frequent = rated.select("review_id", F.explode(F.array_distinct("terms")).alias("t")).groupBy("t").count().where(F.col("count") >= min_doc_freq)
+    if len(kinds) == 2 and not frequent.isEmpty():
+        judged = sentiment_pipeline(min_doc_freq).fit(rated).transform(unrated).select("review_id", "prediction")
+    else:
+        judged = unrated.select("review_id", F.lit(max(kinds, key=lambda k: (kinds[k], -k), default=0.0)).alias("prediction"))
+    both = (rated.select("review_id", F.col("label").alias("positive"), F.lit(True).alias("has_score"))
+            .unionByName(judged.select("review_id", F.col("prediction").alias("positive"), F.lit(False).alias("has_score"))))
+    count = lambda *c: F.count_if(F.expr(" AND ".join(c)))
+    return both.join(products, "review_id").groupBy("product_id").agg(
+        count("has_score").alias("rated"), count("has_score", "positive = 1").alias("rated_positive"),
+        count("NOT has_score").alias("unrated"), count("NOT has_score", "positive = 1").alias("unrated_positive"),
+        (count("positive = 1") / F.count(F.lit(1))).alias("positive_share"))
+
+
 def classify_reviews(spark: SparkSession, folder: str, min_doc_freq: int = 50,
                      out_dir: str | None = None) -> DataFrame:
     """Sentiment job: TF-IDF fitted on the 70% training split, naive Bayes, confusion per split.
@@ -79,12 +114,7 @@ def classify_reviews(spark: SparkSession, folder: str, min_doc_freq: int = 50,
         "review_id", "label", F.filter(F.split("tokens", " "), lambda t: t != "").alias("terms"),
         F.when(hash_unit(F.lit("42:"), F.col("review_id").cast("string")) < 0.7, "train")
         .otherwise("test").alias("split")).withColumn("label", F.col("label").cast("double"))
-    pipe = Pipeline(stages=[
-        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=(1 << 31) - 1,
-                        minDF=float(min_doc_freq)),  # rarer terms would weigh 0
-        IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq),
-        NaiveBayes(smoothing=1.0, modelType="multinomial")])
-    model = pipe.fit(docs.where(F.col("split") == "train"))
+    model = sentiment_pipeline(min_doc_freq).fit(docs.where(F.col("split") == "train"))
     scored = model.transform(docs).select("split", "label", "prediction").cache()
     write_report(metrics.accuracy(scored, by=["split"]), f"{path}/accuracy")
     return metrics.confusion(scored, by=["split"]).select("split", "label", "prediction", "n")

@@ -23,6 +23,17 @@ def test_centres_are_the_means_of_their_points(spark, sf_tiny):
         assert means[r.centre]["avg(y)"] == pytest.approx(r.y, rel=1e-6)
 
 
+def test_a_cost_curve_from_a_summary_is_close_to_full_fits(spark, sf_tiny):
+    pts = points.valid_points(spark, sf_tiny)
+    ks = [1, 2, 5, 7, 9]
+    curve, full = clustering.fit_kmeans_curve(pts, ks), clustering.fit_kmeans_many(pts, ks)
+    assert all(len(curve[k][0]) == k and abs(curve[k][1] / full[k][1] - 1) < 0.01 for k in ks)
+    assert curve[1][1] == pytest.approx(full[1][1], rel=1e-9)
+    few = spark.createDataFrame([(1.0, 2.0)] * 50 + [(3.0, 4.0)] * 9, "x double, y double")
+    assert {k: c for k, (_, c) in clustering.fit_kmeans_curve(few, [2, 5]).items()} == {2: 0.0, 5: 0.0}
+    assert clustering.fit_kmeans_curve(few.limit(0), [2]) == {2: ([], 0.0)}
+
+
 def test_chosen_k_follows_the_listed_costs(spark, sf_tiny):
     rows = points.select_clusters(spark, sf_tiny, max_k=9, restarts=2).collect()
     costs = {r.k: r.sample_cost for r in rows}
