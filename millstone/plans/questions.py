@@ -2,14 +2,13 @@
 
 Every job starts from the labelled pairs (``question_pairs``) and, for
 matching, the unlabelled test pairs (``question_tests``).  Word vectors
-are a table (word, vector); by default they are learned with Word2Vec
+are a table (word, vector); by default they are learned
 from the pair corpus, and any other table of the same shape can be
 passed instead.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from millstone.functions.hashing import hash_unit
 from millstone.functions.text import normalize_text
 from millstone.operators import groups, models, neighbours, pairs
+from millstone.operators.word_vectors import fit_word_vectors
 from millstone.session import load_table, work_dir
 
 DIM = 3
@@ -139,19 +139,6 @@ def question_tfidf_augmented(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.augmented_tfidf(normalized_sides(spark, folder), ["id", "side"])
 
 
-def fit_word_vectors(docs: DataFrame, size: int = DIM, window: int = 20, min_count: int = 1,
-                     seed: int = 42, words: str = "words", partitions: int = 8) -> DataFrame:
-    """Word2Vec embeddings of a corpus of word arrays, as (word, vector array).
-
-    Training is spread over ``partitions`` tasks (Word2Vec's own default is
-    one task for the whole corpus); a fixed number keeps results
-    reproducible whatever the cluster size.
-    """
-    model = Word2Vec(vectorSize=size, windowSize=window, minCount=min_count, seed=seed,
-                     numPartitions=partitions, inputCol=words, outputCol="_vec").fit(docs.select(words))
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
-
-
 def fit_question_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """3-dimensional word vectors learned from both sides of every valid pair."""
     return fit_word_vectors(normalized_sides(spark, folder))
