@@ -58,7 +58,9 @@ def test_retraining_equals_a_fit_on_all_lines(spark, sf_tiny):
         half.repartition(2).write.mode("append").parquet(f"{root}/in")
         txns.start_retraining(spark, f"{root}/in", f"{root}/store", f"{root}/models", f"{root}/cp").awaitTermination()
     saved = txns.saved_models(spark, f"{root}/models")
-    assert sorted(saved) == [0, 1, 2, 3]
+    labels = {(r.batch_id, r.label) for r in txns.read_committed(spark, f"{root}/store").select("batch_id", "label").distinct().collect()}
+    begun = max(min(b for b, label in labels if label == x) for x in (0.0, 1.0))  # a model needs lines of both labels
+    assert sorted(saved) == list(range(begun, 4))
     weights, intercept = txns.load_version(spark, saved[3])
     valid = txns.parse_lines(table)[0]
     assert txns.read_committed(spark, f"{root}/store").count() == valid.count()
