@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millstone.operators.joins import join_spread
 from millstone.operators.metrics import roc_pr_areas
-from millstone.plans import fraud, points, posts, questions, reviews
+from millstone.plans import books, fraud, points, posts, questions, reviews
 from tests.helpers import table_folder
 
 
@@ -114,3 +114,12 @@ def test_a_hot_word_joins_like_any_other(spark):
     for how in ("inner", "left"):
         assert sorted(join_spread(rows, table, "word", how).select("id", "word", "count").collect(), key=lambda r: r.id) == \
             sorted(rows.join(table, "word", how).select("id", "word", "count").collect(), key=lambda r: r.id)
+
+
+def test_no_table_of_states_goes_through_the_driver(spark, capsys, tmp_path):
+    # Files this small would have Spark broadcast whatever is counted from them.
+    spark.createDataFrame([(1, 1, "one two three. four five six.")], "book_id long, line_no long, text string").write.parquet(f"{tmp_path}/book_lines.parquet")
+    chain = books.second_order_chain(spark, str(tmp_path))
+    chain.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+    assert chain.count() == 8
