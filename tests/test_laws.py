@@ -1,5 +1,7 @@
 """Properties the jobs promise: idempotence, disjoint splits, partition independence."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from millstone.functions.hashing import hash_unit
@@ -125,3 +127,11 @@ def test_duplicate_classifiers_are_tested_on_the_same_pairs(spark, sf_tiny):
     assert len(rows) == 8
     assert len({r.tn + r.fp + r.fn + r.tp for r in rows}) == 1
     assert all(abs(r.accuracy - (r.tn + r.tp) / (r.tn + r.fp + r.fn + r.tp)) < 1e-12 for r in rows)
+
+
+def test_merging_a_day_with_a_tick_each_second_is_quick(spark):
+    day = spark.range(86_400).selectExpr("1L AS permno", "DATE'2020-03-02' AS date", "CAST(id AS int) AS second", "CAST(id % 7 AS double) AS price")
+    start = time.perf_counter()
+    merged = ticks.merge_ticks(ticks.bucket_ticks(day.where("second % 2 = 0")), day).selectExpr("size(ticks) AS n", "ticks[3].second AS s").collect()
+    assert [tuple(r) for r in merged] == [(86_400, 3)]
+    assert time.perf_counter() - start < 40  # comparing each tick with every other takes minutes
