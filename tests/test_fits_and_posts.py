@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from millstone.operators import pairs
 from millstone.operators.joins import join_spread
 from millstone.operators.metrics import roc_pr_areas
 from millstone.plans import books, fraud, points, posts, questions, reviews
@@ -123,3 +124,15 @@ def test_no_table_of_states_goes_through_the_driver(spark, capsys, tmp_path):
     chain.explain()
     assert "BroadcastExchange" not in capsys.readouterr().out
     assert chain.count() == 8
+
+
+def test_small_word_tables_are_not_dealt_out(spark, capsys, monkeypatch):
+    docs = spark.createDataFrame([(1, ["a", "b", "a", "unknown"]), (2, [])], "id long, words array<string>")
+    vectors = spark.createDataFrame([("a", [1.0, 2.0]), ("b", [4.0, 0.0])], "word string, vector array<double>")
+    weights = spark.createDataFrame([("a", 0.5)], "token string, weight double")
+    at_once = pairs.embed(docs, vectors, ["id"], dim=2, weights=weights)
+    at_once.explain()
+    assert "_place" not in capsys.readouterr().out
+    monkeypatch.setattr(pairs, "BROADCAST_BYTES", 0)
+    dealt = pairs.embed(docs, vectors, ["id"], dim=2, weights=weights)
+    assert sorted(map(tuple, at_once.collect())) == sorted(map(tuple, dealt.collect())) == [(1, [1.0, 2.0], [0.25, 0.5]), (2, [0.0, 0.0], [0.0, 0.0])]
