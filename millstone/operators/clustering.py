@@ -19,6 +19,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 SEED_POINTS = 10_000
 #: Weighted points that a summary consists of, at most.
 SUMMARY = 20_000
+#: With more columns than this, a summary's cells are too coarse.
+SUMMARY_COLUMNS = 4
 
 
 def _distances(cols: list[str], centres: list[tuple]) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -224,9 +226,12 @@ def auto_model(spark: SparkSession, source: str, task: str, cols: list[str], key
         scored.unpersist()
     else:
         u = hash_unit(F.lit("7:sample:"), F.col(key).cast("string"))
-        fits = clustering.fit_kmeans_many(rows.where(u < 0.3), list(range(1, max_k + 1)), cols, restarts=restarts)
+        # Restarts run on a summary of the points; the best of each k moves on over all of them until it rests.
+        few = len(cols) <= clustering.SUMMARY_COLUMNS
+        fit = partial(clustering.fit_kmeans_curve, passes=300) if few else clustering.fit_kmeans_many
+        fits = fit(rows.where(u < 0.3), list(range(1, max_k + 1)), cols, restarts=restarts)
         k = clustering.elbow({k: c for k, (_, c) in fits.items()})
-        centres, cost = clustering.fit_kmeans(rows, k, cols, restarts=restarts)
+        centres, cost = fit(rows, [k], cols, restarts=restarts)[k]
         clustering.save_centres(spark, centres, f"{path}/model")
         out = result("kmeans", k, "cost", cost)
         write_report(out, f"{path}/report")

@@ -60,3 +60,13 @@ def test_errors_of_any_prediction_table(spark):
     got = {r.g: r for r in metrics.regression_errors(spark.createDataFrame(rows, "g string, label double, prediction double"), ["g"]).collect()}
     assert (got["a"].n, got["a"].mse, got["a"].explained_variance, got["a"].mape) == (2, 2.5, pytest.approx(6.5), pytest.approx(50))
     assert (got["b"].n, got["b"].rmse, got["b"].mape) == (1, 0, None)
+
+
+def test_model_selection_passes_over_all_points_with_one_fit_per_k(spark, tmp_path, monkeypatch):
+    spots = [(0, 0), (100, 0), (0, 100)]
+    spark.createDataFrame([(float(x + i % 7), float(y + i % 5)) for x, y in spots for i in range(200)], "a double, b double").write.json(f"{tmp_path}/in.json")
+    fits, totals = [], clustering._totals
+    monkeypatch.setattr(clustering, "_totals", lambda points, centres: fits.append(len(centres)) or totals(points, centres))
+    out = auto_model(spark, f"{tmp_path}/in.json", "clustering", ["a", "b"], key=None, out_dir=f"{tmp_path}/out", max_k=6).first()
+    assert (out["k"], out["rows"]) == (4, 600) and max(fits) == 6
+    assert out["metric_value"] < 600 * 2.8
