@@ -15,10 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from millstone.operators.neighbours import SpaceTree
+
 #: Points that first centres are drawn from.
 SEED_POINTS = 10_000
 #: Weighted points that a summary consists of, at most.
 SUMMARY = 20_000
+#: From so many centres on, rows are compared only with those around them, found by a tree with so many centres a leaf.
+MANY_CENTRES, LEAF_CENTRES = 256, 8
+#: With more columns than this, too many leaves lie around a row.
+TREE_COLUMNS = 4
 #: With more columns than this, a summary's cells are too coarse.
 SUMMARY_COLUMNS = 4
 
@@ -71,14 +77,57 @@ def _near(rows: np.ndarray, centres: np.ndarray):
         yield part, near, np.sqrt(squared[np.arange(len(part)), near])
 
 
+class _ManyCentres:
+    """Finds the same nearest centres as ``_near``, but compares a row only with the centres around it."""
+
+    def __init__(self, centres: np.ndarray):
+        self.tree = SpaceTree(centres, int(np.log2(len(centres) / LEAF_CENTRES)))
+        leaf = self.tree.leaf(centres)
+        self.number = np.argsort(leaf, kind="stable")
+        self.centres = centres[self.number]
+        self.size = np.bincount(leaf, minlength=1 << self.tree.depth)
+        self.start = self.size.cumsum() - self.size
+
+    def _compare(self, rows: np.ndarray, row: np.ndarray, leaf: np.ndarray):
+        """Squared distances from rows to all centres of the given leaves: (first of each row, centres, distances)."""
+        size = self.size[leaf]
+        first = size.cumsum() - size
+        centre = np.arange(size.sum()) + np.repeat(self.start[leaf] - first, size)
+        each = np.repeat(row, size)
+        squared = sum((rows[each, i] - self.centres[centre, i]) ** 2 for i in range(rows.shape[1]))
+        return first[np.searchsorted(row, np.arange(len(rows)))], centre, squared
+
+    def near(self, rows: np.ndarray):
+        for at in range(0, len(rows), 4096):
+            part = rows[at:at + 4096]
+            first, _, squared = self._compare(part, np.arange(len(part)), self.tree.leaf(part))
+            row, leaf = self.tree.within(part, np.sqrt(np.minimum.reduceat(squared, first)) * (1 + 1e-9))
+            held = self.size[leaf] > 0
+            row, leaf = row[held], leaf[held]
+            order = np.argsort(row, kind="stable")
+            first, centre, squared = self._compare(part, row[order], leaf[order])
+            least = np.minimum.reduceat(squared, first)
+            tied = ~(squared > np.repeat(least, np.diff(np.r_[first, len(squared)])))
+            # Ties go to the lower number.
+            yield part, np.minimum.reduceat(np.where(tied, self.number[centre], len(self.number)), first), np.sqrt(least)
+
+
+def _finder(centres: np.ndarray):
+    """A function like ``_near`` for these centres, to be made once per task."""
+    if len(centres) > MANY_CENTRES and centres.shape[1] <= TREE_COLUMNS:
+        return _ManyCentres(centres).near
+    return lambda rows: _near(rows, centres)
+
+
 def label_points(points: DataFrame, centres: list[tuple], cols: list[str]) -> DataFrame:
     """Points with ``cluster``, the number of the nearest centre; for centres too many to write into an expression."""
     table = np.array(centres, float)
 
     def label(batches):
+        nearest_to = _finder(table)
         for batch in batches:
             rows = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in cols])
-            near = [n for _, n, _ in _near(rows, table)] or [np.zeros(0)]
+            near = [n for _, n, _ in nearest_to(rows)] or [np.zeros(0)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(near).astype("int32"))],
                                              names=[*batch.schema.names, "cluster"])
 
@@ -92,10 +141,11 @@ def _totals(points: DataFrame, centres: dict[int, np.ndarray]) -> dict[int, np.n
 
     def add_up(batches):
         totals = {f: np.zeros((len(c), 2 + dims)) for f, c in centres.items()}
+        finders = {f: _finder(c) for f, c in centres.items()}
         for batch in batches:
             rows = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
             for f, c in centres.items():
-                for part, near, far in _near(rows, c):
+                for part, near, far in finders[f](rows):
                     for j, w in enumerate([None, far, *part.T]):
                         totals[f][:, j] += np.bincount(near, w, len(c))
         fit = np.repeat(list(totals), [len(t) for t in totals.values()])

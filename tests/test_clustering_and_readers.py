@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from millstone.operators import clustering, metrics
@@ -70,3 +71,15 @@ def test_model_selection_passes_over_all_points_with_one_fit_per_k(spark, tmp_pa
     out = auto_model(spark, f"{tmp_path}/in.json", "clustering", ["a", "b"], key=None, out_dir=f"{tmp_path}/out", max_k=6).first()
     assert (out["k"], out["rows"]) == (4, 600) and max(fits) == 6
     assert out["metric_value"] < 600 * 2.8
+
+
+@pytest.mark.parametrize("columns", [1, 3])
+def test_nearest_of_very_many_centres(columns):
+    rng = np.random.default_rng(6)
+    centres, rows = np.round(rng.normal(size=(5000, columns)), 2), np.round(rng.normal(size=(3000, columns)) * 1.5, 2)
+    search = clustering._ManyCentres(centres)
+    compared, compare = [], search._compare
+    search._compare = lambda *args: compared.append(compare(*args)) or compared[-1]
+    for got, expected in zip(zip(*search.near(rows)), zip(*clustering._near(rows, centres))):
+        assert (np.concatenate(got) == np.concatenate(expected)).all()
+    assert sum(len(centre) for _, centre, _ in compared) < len(rows) * len(centres) / 20
