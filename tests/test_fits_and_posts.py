@@ -1,5 +1,6 @@
 """Fraud models on separable cards, sentiment, cost curves, word vectors and the post table."""
 
+import numpy as np
 import tempfile
 from datetime import datetime
 
@@ -136,3 +137,16 @@ def test_small_word_tables_are_not_dealt_out(spark, capsys, monkeypatch):
     monkeypatch.setattr(pairs, "BROADCAST_BYTES", 0)
     dealt = pairs.embed(docs, vectors, ["id"], dim=2, weights=weights)
     assert sorted(map(tuple, at_once.collect())) == sorted(map(tuple, dealt.collect())) == [(1, [1.0, 2.0], [0.25, 0.5]), (2, [0.0, 0.0], [0.0, 0.0])]
+
+
+def test_long_word_vectors_add_up(spark):
+    rng = np.random.default_rng(8)
+    table = {w: rng.normal(size=20) for w in "abcde"}
+    texts = {i: [str(w) for w in rng.choice(list("abcdex"), i % 9)] for i in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "id long, words array<string>")
+    vectors = spark.createDataFrame([(w, v.tolist()) for w, v in table.items()], "word string, vector array<double>")
+    got = {r.id: r for r in pairs.embed(docs, vectors, ["id"], dim=None).collect()}
+    for i, words in texts.items():
+        total = sum((table[w] for w in words if w in table), np.zeros(20))
+        assert np.allclose(got[i].sum_vec, total) and np.allclose(got[i].mean_vec, total / max(len(words), 1))
+    assert len(got) == 60
