@@ -1,9 +1,9 @@
 """Fraud models on separable cards, sentiment, cost curves, word vectors and the post table."""
 
-import numpy as np
 import tempfile
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
