review_tfidf: shuffle only the counts of rare terms

Symptom: Weighting the terms of 0.02 GB of reviews wrote 91 MB of shuffle data and read 143 MB.
Evidence: 62 MB were the counts of every term in every review, shuffled to meet the number of reviews that hold the term. The reviews were also cut into words twice, which took most of the CPU time.
Fix: The counts are written once as a table of 7 MB and read back. Terms that make up at least one in 50,000 of its rows, of which there are never more than 50,000, are joined by broadcast; only the rows of all other terms are shuffled.
Effect: at 1 GB of input CPU 1017 -> 491 s, shuffle 0.85 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.39 GB, longest task 43 -> 10 s, peak JVM execution memory of a task 672 -> 113 MB; at 6 GB of input CPU 4166 -> 2027 s, shuffle 5.07 -> 1.54 GB, spill 0.06 -> 0.00 GB, read 1.02 -> 1.75 GB, longest task 91 -> 33 s, peak JVM execution memory of a task 1682 -> 235 MB; with hot keys, at 1 GB of input CPU 896 -> 699 s, shuffle 0.85 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.39 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 672 -> 113 MB.

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from millstone.functions.text import word_runs
 from millstone.operators.joins import join_spread
+from millstone.session import work_dir
+
+#: A term is frequent if it has at least one in so many of all rows; there are never more such terms than that.
+FREQUENT_TERMS = 50_000
 
 
 def clean_reviews(reviews: DataFrame, stop_words: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
@@ -50,11 +54,22 @@ def term_counts(docs: DataFrame, key: str = "review_id", tokens: str = "tokens",
 
 
 def tfidf(docs: DataFrame, key: str = "review_id", min_doc_freq: int = 50) -> DataFrame:
-    """tf * ln((N+1)/(df+1)), 0 for terms in fewer than min_doc_freq documents."""
-    tf = term_counts(docs, key)
-    dfreq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    """tf * ln((N+1)/(df+1)), 0 for terms in fewer than min_doc_freq documents.
+
+    The counts are written once and read back.  Most rows belong to a few
+    frequent terms, whose document counts are sent to the rows; only the rows
+    of all other terms are shuffled.
+    """
     n = docs.agg(F.count(F.lit(1)).alias("_N"))
-    return (join_spread(tf, dfreq, "term").crossJoin(F.broadcast(n))
+    counted = term_counts(docs, key).crossJoin(F.broadcast(n))
+    path = work_dir(docs.sparkSession, "term_counts")
+    counted.write.parquet(path)
+    tf = docs.sparkSession.read.schema(counted.schema).parquet(path)
+    dfreq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    often = F.col("df") >= tf.count() / FREQUENT_TERMS
+    frequent = F.broadcast(dfreq.where(often))
+    rare = join_spread(tf.join(frequent, "term", "left_anti"), dfreq.where(~often), "term", spread=1)
+    return (tf.join(frequent, "term").unionByName(rare)
             .select(key, "term", "tf", "df",
                     F.when(F.col("df") >= min_doc_freq,
                            F.col("tf") * F.log((F.col("_N") + 1) / (F.col("df") + 1))).otherwise(F.lit(0.0)).alias("weight")))
